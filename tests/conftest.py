@@ -26,12 +26,13 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", spark_sql_shuffle_partitions="8", spark_driver_memory="8g")
+    session = build_session(
+        "local[4]",
+        spark_sql_shuffle_partitions="8",
+        spark_driver_memory="8g",
+        **{"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))},
+    )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
