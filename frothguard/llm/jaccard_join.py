@@ -311,3 +311,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document, at 5-word shingles and a similarity of 0.8."""
     documents = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     return similar_text_components(spark, documents)
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each component; of equal ids, the first text.
+
+    Documents with a null id and texts without words stay.
+    """
+    parts = similar_text_components(spark, docs)
+    kept = parts.where("doc_id = component_id").select("doc_id").distinct()
+    wordless = F.col("doc_id").isNull()
+    one = docs.join(kept, "doc_id", "left_semi")
+    return one.unionByName(docs.where(wordless)).select(docs.columns)

@@ -107,7 +107,7 @@ def binomial_tail(hits: Column, trials: Column, rate: float) -> Column:
 
 
 def safe_cutoffs(good: DataFrame, rate: float = FALSE_REJECTIONS, level: float = ERROR_LEVEL) -> DataFrame:
-    """(stratum, cutoffs): the proven cutoff of each rule, null where there is none.
+    """(stratum, cutoffs): the lowest proven cutoff of each rule, null where there is none.
 
     ``good`` holds the stratum and measures of labelled good documents. With probability
     ``1 - level``, no stratum loses more than ``rate`` of its good documents to the rules.
@@ -116,39 +116,64 @@ def safe_cutoffs(good: DataFrame, rate: float = FALSE_REJECTIONS, level: float =
         F.count("*").alias("n"),
         *[F.count_if(F.col(f"measures.{r}") > c).alias(f"{r}_{k}") for r in RULES for k, c in enumerate(CUTOFFS)],
     )
-    strata = counts.agg(F.count("*").alias("strata"))
-    tests = len(RULES) * len(CUTOFFS)
+    share = level / (len(RULES) * len(CUTOFFS) * max(1, counts.count()))
     tried = F.array(*[
         F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"{r}_{k}").alias("lost")) for r in RULES for k, c in enumerate(CUTOFFS)
     ])
-    tried = counts.crossJoin(strata).select("stratum", "n", "strata", F.inline(tried))
-    safe = tried.where(binomial_tail(F.col("lost"), F.col("n"), rate / len(RULES)) <= level / (tests * F.col("strata")))
+    tried = counts.select("stratum", "n", F.inline(tried))
+    safe = tried.where(binomial_tail(F.col("lost"), F.col("n"), rate / len(RULES)) <= share)
     chosen = [F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(r) for r in RULES]
     return safe.groupBy("stratum").agg(*chosen).select("stratum", F.struct(*RULES).alias("cutoffs"))
 
 
-def judge_quality(
-    spark: SparkSession, documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang"
-) -> DataFrame:
-    """``documents`` with measures, base_failed and kept.
+def base_failed() -> Column:
+    """Under ten words, or more than a fifth of the words in five-word windows that repeat."""
+    return (F.col("measures.n_words") < 10) | (100 * F.col("measures.n_repeat_words") > 20 * F.col("measures.n_words"))
 
-    ``labels`` has the key and ``quality``, 1 for good documents. A text fails the base rule with
-    under ten words or with more than a fifth of its words in repeated five-word windows; the other
-    texts are kept unless a proven cutoff of their stratum is exceeded. Null texts have no words.
-    Documents with a null stratum form one of their own; strata without enough labels, and runs
-    without labels, use the base rule alone. Repeated rows are judged alike, and labels that are
-    repeated or contradict each other count as good only if all of them are.
+
+def stratum_of(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def learn_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang") -> DataFrame:
+    """Safe cutoffs from the labelled good rows of ``measured`` that pass the base rule.
+
+    ``labels`` has the key and ``quality``, 1 for good. A key with several labels is good only if
+    all of them say so; null keys and null labels count for nothing.
+    """
+    good = labels.groupBy(key).agg(F.min("quality").alias("quality")).where("quality = 1").select(key)
+    rows = measured.where(~base_failed()).select(key, stratum_of(stratum).alias("stratum"), "measures")
+    return safe_cutoffs(rows.join(good, key, "left_semi"))
+
+
+def judge_quality(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
+    """``measured`` with base_failed and kept: the base rule passed and no cutoff of the stratum exceeded.
+
+    A null stratum is one of its own. Strata without cutoffs use the base rule alone. Repeated rows
+    are judged alike and all of them stay.
     """
+    table = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
+    rows = measured.withColumn("_own", stratum_of(stratum)).join(table, F.col("_own") == F.col("_stratum"), "left")
+    exceeded = reduce(or_, [F.coalesce(F.col(f"measures.{r}") > F.col(f"_cutoffs.{r}"), F.lit(False)) for r in RULES])
+    return rows.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~exceeded}).drop("_own", "_stratum", "_cutoffs")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict for every document, with cutoffs proven on the labelled ones."""
+    scratch = Scratch(spark, "quality")
+    measured = scratch.keep(with_text_measures(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).drop("text"))
+    cutoffs = scratch.keep(learn_cutoffs(measured, read_table(spark, data_dir, "labels")))
+    counts = [f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judge_quality(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept")
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that fail the base rule or a proven cutoff."""
     scratch = Scratch(spark, "quality")
-    group = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
-    good = labels.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("quality").alias("quality")).where("quality = 1").select(key)
-    failed = (F.col("measures.n_words") < 10) | (100 * F.col("measures.n_repeat_words") > 20 * F.col("measures.n_words"))
-    # the base rule's rejections are not the cutoffs' to answer for
-    measured = scratch.keep(with_text_measures(documents.select(key, group, F.col(text).alias("text"))).drop("text"))
-    cutoffs = scratch.keep(safe_cutoffs(measured.where(~failed).join(good, key, "left_semi")))
-    return measured, cutoffs, failed
-
-
-def verdict(measured: DataFrame, cutoffs: DataFrame, failed: Column) -> DataFrame:
-    exceeded = reduce(or_, [F.coalesce(F.col(f"measures.{r}") > F.col(f"cutoffs.{r}"), F.lit(False)) for r in RULES])
-    return measured.join(cutoffs, "stratum", "left").withColumn("base_failed", failed).withColumn("kept", ~failed & ~exceeded)
+    measured = with_text_measures(docs)
+    cutoffs = scratch.keep(learn_cutoffs(measured, read_table(spark, data_dir, "labels")))
+    return judge_quality(measured, cutoffs).where("kept").select(docs.columns)
