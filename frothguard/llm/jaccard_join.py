@@ -117,7 +117,7 @@ def scan_lists(percent: int, every: bool) -> Callable:
             last = np.repeat(np.append(starts[1:], table.num_rows), np.diff(np.append(starts, table.num_rows)))
             ids, size, root, block, whole = (table.column(c).to_numpy() for c in ("set_id", "n_shingles", "root", "block", "whole"))
             sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(table.num_rows, -1)
-            shared = SharedLongLists(table, starts) if every else None
+            shared = SharedLongLists(table) if every else None
             best = np.full((2, table.num_rows), 2.0)
             partner = np.full((2, table.num_rows), -1)
             at, step = np.arange(table.num_rows), 0
@@ -152,7 +152,7 @@ def scan_lists(percent: int, every: bool) -> Callable:
 class SharedLongLists:
     """Tells whether two sets of a list already meet in an earlier long list, so each pair is reported once."""
 
-    def __init__(self, table: pa.Table, starts: np.ndarray) -> None:
+    def __init__(self, table: pa.Table) -> None:
         key = table.column("key").to_numpy()
         held = table.column("long_lists").combine_chunks()
         counts = np.diff(held.offsets.to_numpy())
@@ -314,12 +314,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each component; of equal ids, the first text.
+    """Keep one document of each component: the one with the smallest id, null ids last.
 
-    Documents with a null id and texts without words stay.
+    Rows that share an id are told apart by their text; full copies of a row count as one document.
     """
-    parts = similar_text_components(spark, docs)
-    kept = parts.where("doc_id = component_id").select("doc_id").distinct()
-    wordless = F.col("doc_id").isNull()
-    one = docs.join(kept, "doc_id", "left_semi")
-    return one.unionByName(docs.where(wordless)).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    marked = docs.withColumn("_row", row)
+    parts = similar_text_components(spark, marked, key="_row")
+    chosen = parts.where("_row = component_id").select("_row").distinct()
+    return marked.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
