@@ -36,8 +36,7 @@ class ModelSize:
 
 
 FULL = ModelSize()
-# Same families and depths with a tenth of the trees and rounds, for fast comparisons.
-COMPACT = ModelSize(forest_trees=30, extra_trees=40, deep_rounds=70, shallow_rounds=50, basic_rounds=100)
+DEEPEST = 30  # forests grow until the leaf minimum; MLlib allows no deeper trees
 
 
 def classifier(family: str, size: ModelSize = FULL, weighted: bool = False, seed: int = 42):
@@ -47,11 +46,11 @@ def classifier(family: str, size: ModelSize = FULL, weighted: bool = False, seed
                                   elasticNetParam=0.0, standardization=False, **weight)
     if family == "random_forest":
         return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=size.forest_trees,
-                                      minInstancesPerNode=3, featureSubsetStrategy="sqrt", maxDepth=12, seed=seed, **weight)
+                                      minInstancesPerNode=3, featureSubsetStrategy="sqrt", maxDepth=DEEPEST, seed=seed, **weight)
     if family == "extra_trees":
         return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=size.extra_trees,
                                       minInstancesPerNode=2, featureSubsetStrategy="sqrt", bootstrap=False,
-                                      maxDepth=12, seed=seed, **weight)
+                                      maxDepth=DEEPEST, seed=seed, **weight)
     if family == "boosted_deep":
         return GBTClassifier(featuresCol="features", labelCol="label", maxIter=size.deep_rounds, stepSize=0.035,
                              maxDepth=5, minInstancesPerNode=25, featureSubsetStrategy="0.85", seed=seed, **weight)
@@ -79,8 +78,15 @@ def scoring_pipeline(estimator, medians: dict[str, float], features: Sequence[st
     return Pipeline(stages=[fill_stage(medians, features), assembler, estimator])
 
 
+def prior_stage(rate: float) -> SQLTransformer:
+    """A saved model that gives every row the training rate of positives."""
+    return SQLTransformer(statement=f"SELECT *, array({1 - rate!r}D, {rate!r}D) AS probability FROM __THIS__")
+
+
 def positive_score(scored: DataFrame) -> DataFrame:
     """Adds ``score``: the positive-class probability."""
+    if scored.schema["probability"].dataType.typeName() == "array":
+        return scored.withColumn("score", F.col("probability")[1])
     return scored.withColumn("score", vector_to_array(F.col("probability"))[1])
 
 

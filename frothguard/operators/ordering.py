@@ -85,8 +85,8 @@ def ordinals(
     if not buckets:
         w = Window.partitionBy(*groups).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w) - 1)
-    b = _attach_bucket(df, groups, key, buckets).withColumn("_one", F.lit(1))
-    offsets = _bucket_offsets(b, groups, {"_one": "_one"})
+    b = _attach_bucket(df, groups, key, buckets).withColumn("_ordinal_one", F.lit(1))
+    offsets = _bucket_offsets(b, groups, {"_ordinal_one": "_ordinal_one"})
     b = b.join(F.broadcast(offsets), [*groups, "_bucket"])
     inner = Window.partitionBy(*groups, "_bucket").orderBy(*order)
-    return b.withColumn(name, F.row_number().over(inner) - 1 + F.col("_o0")).drop("_bucket", "_one", "_o0")
+    return b.withColumn(name, F.row_number().over(inner) - 1 + F.col("_o0")).drop("_bucket", "_ordinal_one", "_o0")

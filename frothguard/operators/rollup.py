@@ -24,10 +24,10 @@ from frothguard.columns import (
 from frothguard.functions.parse import HOUR_STAMP_PATTERN, parse_hour_stamp, parse_signal
 
 
-def typed_readings(raw: DataFrame) -> DataFrame:
+def typed_readings(raw: DataFrame, *kept: str) -> DataFrame:
     """Every raw row, typed: hour stamp to timestamp, signal text to doubles.
 
-    Rows are never dropped; unreadable cells become null.
+    Rows are never dropped; unreadable cells become null. Columns named in ``kept`` stay.
     """
     return raw.select(
         "circuit_id",
@@ -35,6 +35,7 @@ def typed_readings(raw: DataFrame) -> DataFrame:
         *[parse_signal(F.col(s)).alias(s) for s in SIGNALS],
         "batch_id",
         "ingested_at",
+        *kept,
     )
 
 

@@ -192,7 +192,8 @@ def segment_concentration(rows: DataFrame, exact: bool = True) -> DataFrame:
         cutoff = approx_percentiles(wrong, [], "margin", [0.75])
     edges = quantile_edges(pct, ["feature"])
     cut = cutoff.select(F.col("percentile").alias("_cut"))
-    binned = present.join(F.broadcast(edges), "feature").crossJoin(F.broadcast(cut)).withColumn(
+    # without errors there is no cutoff, and every bin still has its row
+    binned = present.join(F.broadcast(edges), "feature").join(F.broadcast(cut), F.lit(True), "left").withColumn(
         "bin", bin_of(F.col("value"), F.col("edges"))).filter(F.col("bin").isNotNull())
     wrong_flag = ~F.col("is_correct")
     per = binned.groupBy("feature", "bin").agg(

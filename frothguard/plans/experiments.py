@@ -210,7 +210,10 @@ def split_gap_report(spark: SparkSession, data_dir: str, cut: str = SPLIT_CUT, g
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     j = load_scored(spark, data_dir).filter(F.col("score").between(0.0, 1.0))
-    b = F.least(F.floor(F.col("score") * bins) + 1, F.lit(bins)).cast("int")
+    # the product may round across an edge, so the bin is settled by comparing with the edges
+    near = F.floor(F.col("score") * bins)
+    near = near + F.when(F.col("score") < near / bins, -1).when(F.col("score") >= (near + 1) / bins, 1).otherwise(0)
+    b = F.least(near + 1, F.lit(bins)).cast("int")
     counts = j.groupBy("experiment", F.col("y").alias("label"), b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     return counts.select(
         "experiment", "label", "bin", ((F.col("bin") - 1) / bins).alias("bin_low"), (F.col("bin") / bins).alias("bin_high"), "rows")

@@ -135,26 +135,22 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = 42, cut: str = CUT) -> DataFrame:
     """Mean fall in training accuracy when one feature's column is shuffled.
 
-    Every (feature, repeat) permutation is built at once: rows are numbered by
-    key, and each copy takes the feature value of the row at the same number in
-    a seeded-hash order, so all 10 x 48 shuffled copies are scored in one job.
+    Rows are numbered by key. In each repeat every row meets the whole row that stands at its
+    place in a seeded-hash order; one feature at a time is then taken from that row, so there
+    are as many shuffles as repeats, not repeats times features.
     """
     m = _m(spark, data_dir)
     _, model, features = fit_family(m, "boosted_basic", cut)
-    train = labelled(pp.training_rows(m, cut)).withColumn("_one", F.lit(1))
+    train = labelled(pp.training_rows(m, cut)).withColumn("_all", F.lit(1))
     base_acc = (F.col("prediction") == F.col("label")).cast("double")
     baseline = model.transform(train).agg(F.avg(base_acc).alias("_base"))
-    numbered = ordinals(train.withColumn("_k", F.xxhash64(*KEYS)), ["_one"], "_k", KEYS, name="_row").persist()
-    plan = spark.createDataFrame([(f, r) for f in features for r in range(repeats)], "feature string, repeat int")
-    donors_long = numbered.select("_row", "_one", *KEYS, *[F.col(f).cast("double").alias(f) for f in features])
-    copies = numbered.crossJoin(F.broadcast(plan)).withColumn(
-        "_h", F.xxhash64(F.lit(seed), "feature", "repeat", *KEYS))
-    shuffled = ordinals(copies, ["feature", "repeat"], "_h", KEYS, name="_pos")
-    donor_cells = donors_long.select("_row", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).alias("_donor")) for f in features])).alias("_c")).select(
-        F.col("_row").alias("_pos"), "_c.feature", "_c._donor")
-    swapped = shuffled.join(donor_cells, ["_pos", "feature"]).withColumns({
-        f: F.when(F.col("feature") == f, F.col("_donor")).otherwise(F.col(f).cast("double")) for f in features})
+    numbered = ordinals(train.withColumn("_k", F.xxhash64(*KEYS)), ["_all"], "_k", KEYS, name="_row").persist()
+    donors = numbered.select(F.col("_row").alias("_pos"), *[F.col(f).cast("double").alias(f"_donor_{f}") for f in features])
+    copies = numbered.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).withColumn(
+        "_h", F.xxhash64(F.lit(seed), "repeat", *KEYS))
+    shuffled = ordinals(copies, ["repeat"], "_h", KEYS, name="_pos").join(donors, "_pos")
+    swapped = shuffled.withColumn("feature", F.explode(F.array(*[F.lit(f) for f in features]))).withColumns({
+        f: F.when(F.col("feature") == f, F.col(f"_donor_{f}")).otherwise(F.col(f).cast("double")) for f in features})
     acc = model.transform(swapped).groupBy("feature", "repeat").agg(F.avg(base_acc).alias("_acc"))
     fall = acc.crossJoin(F.broadcast(baseline)).groupBy("feature").agg(
         F.avg(F.col("_base") - F.col("_acc")).alias("importance_mean"),

@@ -26,7 +26,7 @@ from frothguard.plans import experiments, profile, study
 from frothguard.plans.models import labelled, score_with
 from frothguard.plans.preparation import SEGMENT_FEATURE, apply_segment_policy, fit_segment_policy, watched_features
 from frothguard.session import fresh_dir, work_root
-from frothguard.sources.sinks import write_parquet
+from frothguard.sources.sinks import write_csv, write_json_record, write_parquet
 from frothguard.sources.tables import read_raw_readings, read_table
 
 KEYS = ["circuit_id", "date"]
@@ -45,11 +45,12 @@ def with_rolling_features(m: DataFrame, watched: list[str]) -> DataFrame:
         cols[f"{c}__rolling6_median_lag1"] = F.percentile(F.col(c), F.lit(0.5)).over(w.rowsBetween(-6, -1))
         cols[f"{c}__delta_vs_rolling3_median"] = F.col(c) - r3
     out = m.withColumns(cols)
-    later = w.rowsBetween(0, Window.unboundedFollowing)
-    earlier = w.rowsBetween(Window.unboundedPreceding, 0)
-    filled = FEATURES + rolling_columns(watched)
-    out = out.withColumns({c: F.first(c, ignorenulls=True).over(later) for c in filled})
-    return out.withColumns({c: F.last(c, ignorenulls=True).over(earlier) for c in filled})
+    # gaps of the new columns take the next value, else the one before; both frames only grow
+    running = (Window.unboundedPreceding, 0)
+    backwards = Window.partitionBy("circuit_id").orderBy(F.col("date").desc()).rowsBetween(*running)
+    filled = rolling_columns(watched)
+    out = out.withColumns({c: F.last(c, ignorenulls=True).over(backwards) for c in filled})
+    return out.withColumns({c: F.last(c, ignorenulls=True).over(w.rowsBetween(*running)) for c in filled})
 
 
 def macro_rows(scored: DataFrame, pred: F.Column, split: str) -> DataFrame:
@@ -59,7 +60,7 @@ def macro_rows(scored: DataFrame, pred: F.Column, split: str) -> DataFrame:
     return counts.select(F.lit(split).alias("split"), (tn + fp + fn + tp).alias("rows"), *[v.alias(k) for k, v in macro.items()])
 
 
-def run_variant(variant, table: DataFrame, watched: list[str], rolled: list[str]) -> DataFrame:
+def run_variant(variant, table: DataFrame, watched: list[str], rolled: list[str], run: str) -> DataFrame:
     features = FEATURES + (rolled if variant["rolling"] else [])
     train = table.filter(F.col("split") == "train")
     test = table.filter(F.col("split") == "test")
@@ -81,7 +82,7 @@ def run_variant(variant, table: DataFrame, watched: list[str], rolled: list[str]
     at_half = (F.col("score") >= 0.5).cast("int")
     train_rows = macro_rows(train_scored, at_half, "Train")
     if variant["segment_thresholds"]:
-        policy = fit_segment_policy(train_scored, SEGMENT_FEATURE).persist()
+        policy = write_parquet(fit_segment_policy(train_scored, SEGMENT_FEATURE), f"{run}/threshold_policy/{variant['variant']}")
         decided = apply_segment_policy(test_scored, policy, SEGMENT_FEATURE)
         test_rows = macro_rows(decided, F.col("pred"), "Test")
     else:
@@ -89,6 +90,22 @@ def run_variant(variant, table: DataFrame, watched: list[str], rolled: list[str]
     return train_rows.unionByName(test_rows).select(F.lit(variant["variant"]).alias("variant"), "*")
 
 
+def variant_gaps(metrics: DataFrame) -> DataFrame:
+    """Test and Train macro F1 of each variant, and their difference."""
+    score = lambda split: F.max(F.when(F.col("split") == split, F.col("f1_macro"))).alias(split)
+    both = metrics.groupBy("variant").agg(score("Test"), score("Train"))
+    return both.withColumn("test_minus_train", F.col("Test") - F.col("Train"))
+
+
+def run_summary(table: DataFrame, gaps: DataFrame) -> DataFrame:
+    """One record: rows of each split, rows flagged for review, and the variant with the best Test score."""
+    sizes = table.agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "test").alias("test_rows"),
+        F.count_if("expert_review_flag").alias("flagged_rows"))
+    best = gaps.orderBy(F.col("Test").desc(), "variant").limit(1)
+    return sizes.crossJoin(best.select(F.col("variant").alias("best_variant"), F.col("Test").alias("best_test_f1")))
+
+
 def refinement_ablation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Holdout macro metrics of every refinement variant on one shared split."""
     audit = audit_jobs.Audit(spark, data_dir)
@@ -102,10 +119,13 @@ def refinement_ablation(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     variants = [r.asDict() for r in read_table(spark, data_dir, "refinement_variants").orderBy("variant").collect()]
     with ThreadPoolExecutor(study.PARALLEL_FITS) as pool:
         parts = list(pool.map(
-            lambda v: write_parquet(run_variant(v, table, watched, rolled), f"{run}/metrics/{v['variant']}"), variants))
+            lambda v: write_parquet(run_variant(v, table, watched, rolled, run), f"{run}/metrics/{v['variant']}"), variants))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    gaps = variant_gaps(out)
+    write_csv(gaps, f"{run}/test_and_train_f1")
+    write_json_record(run_summary(table, gaps), f"{run}/run_summary")
     return out.select("variant", "split", "rows", "accuracy", "precision_macro", "recall_macro", "f1_macro")
 
 

@@ -139,7 +139,7 @@ def cross_validated_scores(m: DataFrame, settings: list[Setting], size: md.Model
     return out
 
 
-def cross_validate_experiments(spark: SparkSession, data_dir: str, size: md.ModelSize = md.COMPACT) -> DataFrame:
+def cross_validate_experiments(spark: SparkSession, data_dir: str, size: md.ModelSize = md.FULL) -> DataFrame:
     """Quick settings compared by stratified 5-fold CV; fold and pooled metrics of the OOF scores."""
     m = modelling_table(read_raw_readings(spark, data_dir)).persist()
     settings = settings_of(read_table(spark, data_dir, "experiment_settings"))
@@ -220,9 +220,9 @@ def best_setting(spark: SparkSession, data_dir: str, m: DataFrame) -> tuple[Sett
 def refit_best(spark: SparkSession, data_dir: str, folder: str | None = None, size: md.ModelSize = md.FULL):
     m = modelling_table(read_raw_readings(spark, data_dir)).persist()
     setting, threshold = best_setting(spark, data_dir, m)
-    if setting.model_family == "prior":
-        setting = Setting(setting.experiment, "boosted_basic")
-    model, _ = fit_setting(m, setting, size)
+    model, prior = fit_setting(m, setting, size)
+    if model is None:
+        model = md.scoring_pipeline(md.prior_stage(prior or 0.0), {}, FEATURES).fit(m)
     folder = folder or fresh_dir(spark, "best_model")
     save_scoring_model(model, FEATURES, threshold, folder, spark)
     return folder, model, setting, threshold

@@ -42,7 +42,10 @@ def test_approx_profile_within_rank_tolerance(spark):
             hi = values.quantile(min(1.0, q + 0.001))
             v = row[name]
             assert v in set(values), (col, name, v)
-            assert lo - 1e-9 <= v <= hi + 1e-9, (col, name, v, lo, hi)
+            if values.between(lo, hi).any():
+                assert lo - 1e-9 <= v <= hi + 1e-9, (col, name, v, lo, hi)
+            else:  # few rows leave the band empty: then a value next to it
+                assert values[values < lo].max() <= v <= values[values > hi].min(), (col, name, v, lo, hi)
 
 
 def test_exact_percentiles_interpolate(spark):
