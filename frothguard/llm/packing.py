@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from frothguard.llm.storage import sliced
 from frothguard.llm.tokens import ByteTokenizer
 
-POOL = 1024  # examples that wait in a task to be placed
+POOL = 128  # examples that wait in a task to be placed
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -60,8 +60,8 @@ class Packer:
                 start += step
         if start == len(ids):
             return
-        weight = (len(ids) - start, 1, loss[start:].sum())
-        if (weight > self.most).any():
+        weight = (len(ids) - start, 1, int(loss[start:].sum()))
+        if any(w > m for w, m in zip(weight, self.most, strict=True)):
             raise ValueError(f"an example of {weight[0]} tokens exceeds the limits and may not be cut")
         self.weights[len(self.waiting)] = weight
         self.waiting.append((key, ids, loss, start, len(ids) - start))

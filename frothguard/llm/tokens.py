@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import base64
-import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 
 # The split pattern that belongs to the vocabulary's rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-JOINED_SPACES = re.compile(r" \s")
+
+
+class JoinedSpaces(Exception):
+    """More white space follows a space, so the text can't be cut there."""
 
 
 class WordIds(dict):
@@ -22,9 +24,11 @@ class WordIds(dict):
         self.encode, self.most = encoding.encode_ordinary, most
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise JoinedSpaces
         if len(self) >= self.most:
             self.clear()
-        ids = np.array(self.encode(" " + word), dtype="<u4").tobytes()
+        ids = array("I", self.encode(" " + word)).tobytes()
         if len(word) < 64:
             self[word] = ids
         return ids
@@ -46,12 +50,13 @@ class ByteTokenizer:
         return ByteTokenizer(path)
 
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers.
+        """The ids as 32-bit numbers in the machine's (little-endian) order.
 
         The pattern never joins a word to the single space after it, so words can be encoded one by
         one. Runs of white space can span such a cut, so texts with any are encoded whole.
         """
-        if JOINED_SPACES.search(text):
-            return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
         first, *words = text.split(" ")
-        return np.array(self.encoding.encode_ordinary(first), dtype="<u4").tobytes() + b"".join(map(self.words.__getitem__, words))
+        try:
+            return array("I", self.encoding.encode_ordinary(first)).tobytes() + b"".join(map(self.words.__getitem__, words))
+        except JoinedSpaces:
+            return array("I", self.encoding.encode_ordinary(text)).tobytes()
