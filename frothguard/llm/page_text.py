@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -102,9 +103,9 @@ class Page(HTMLParser):
         self.words.append(data)
 
 
-def branches(html: str) -> dict[str, str]:
+def branches(page: Page) -> dict[str, str]:
     """The content of each branch of a page that no element or name marks; '' is the whole page."""
-    page, found = Page(html), {"": []}
+    found: dict[str, list[str]] = {"": []}
     for (chain, noise, _), text in page.blocks:
         found[""].append(text)
         for path in () if noise else dict.fromkeys(chain):
@@ -112,50 +113,44 @@ def branches(html: str) -> dict[str, str]:
     return {path: "\n".join(texts) for path, texts in found.items()}
 
 
-def main_text(html: str, unimportant: set[str]) -> str:
-    """The blocks outside unimportant branches: those of the article, where the page declares one."""
-    page = Page(html)
-    return "\n".join(
-        text for (chain, noise, inside), text in page.blocks if not noise and (inside or not page.article) and unimportant.isdisjoint(chain)
-    )
+def main_blocks(page: Page) -> list[tuple[tuple[str, ...], str]]:
+    """Blocks that may be main text, with their branches: those of the article, where the page declares one."""
+    return [(chain, text) for (chain, noise, inside), text in page.blocks if not noise and (inside or not page.article)]
 
 
-def list_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "html"):
-        rows = [
-            (host, path, text)
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True)
-            for path, text in branches(html or "").items()
-        ]
-        columns = list(zip(*rows, strict=True)) or [()] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["host", "path", "content"])
+BLOCKS = pa.list_(pa.struct([("paths", pa.list_(pa.string())), ("text", pa.string())]))
+BRANCHES = pa.list_(pa.struct([("path", pa.string()), ("content", pa.binary())]))
+
+
+def parse_pages(kept: list[str]) -> Callable:
+    """A task that reads each page once, into its blocks and a digest of each branch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "_html"):
+            pages = [Page(html or "") for html in batch.column("_html").to_pylist()]
+            blocks = [[{"paths": chain, "text": text} for chain, text in main_blocks(p)] for p in pages]
+            digests = [[{"path": path, "content": blake2b(c.encode(), digest_size=12).digest()} for path, c in branches(p).items()] for p in pages]
+            made = {"_blocks": pa.array(blocks, BLOCKS), "_branches": pa.array(digests, BRANCHES)}
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in kept} | made)
+
+    return run
 
 
 def site_furniture(pages: DataFrame) -> DataFrame:
-    """(host, paths) of the unimportant branches; ``pages`` has host and html.
+    """(_site, _paths): the unimportant branches of each host; ``pages`` has _host and _branches.
 
     A branch's importance is the entropy of its content over the pages that have it, as a part of the
     most it could be, compared with the same figure for whole pages. Contents are counted before they
     are gathered by branch, so a host with very many pages is no burden.
     """
-    listed = pages.mapInArrow(list_branches, "host string, path string, content string")
-    counts = listed.groupBy("host", "path", F.xxhash64("content").alias("content")).count()
+    counts = pages.select("_host", F.inline("_branches")).groupBy("_host", "path", "content").count()
     total = F.sum("count")
     entropy = F.ln(total) - F.sum(F.col("count") * F.ln("count")) / total
-    variety = counts.groupBy("host", "path").agg(total.alias("pages"), (entropy / F.ln(F.greatest(total, F.lit(2)))).alias("variety"))
+    variety = counts.groupBy("_host", "path").agg(total.alias("pages"), (entropy / F.ln(F.greatest(total, F.lit(2)))).alias("variety"))
     branch, whole = variety.where(f"path <> '' AND pages >= {LEAST_PAGES}"), variety.where("path = ''")
-    both = branch.join(whole.select("host", F.col("variety").alias("most")), "host")
-    return both.where(f"most > 0 AND variety < {LEAST_IMPORTANCE} * most").groupBy("host").agg(F.collect_list("path").alias("paths"))
-
-
-def extract(kept: list[str]) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "_html"):
-            both = zip(batch.column("_html").to_pylist(), batch.column("_paths").to_pylist(), strict=True)
-            texts = [main_text(html or "", set(paths or ())) for html, paths in both]
-            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in kept} | {"text": pa.array(texts, pa.string())})
-
-    return run
+    both = branch.join(whole.select("_host", F.col("variety").alias("most")), "_host")
+    low = both.where(f"most > 0 AND variety < {LEAST_IMPORTANCE} * most")
+    return low.groupBy(F.col("_host").alias("_site")).agg(F.collect_list("path").alias("_paths"))
 
 
 def extract_text(spark: SparkSession, pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -166,11 +161,15 @@ def extract_text(spark: SparkSession, pages: DataFrame, url: str = "url", html:
     site. Repeated rows stay. A column already named ``text`` is replaced.
     """
     kept = [c for c in pages.columns if c not in (html, "text")]
-    furniture = Scratch(spark, "site-furniture").keep(site_furniture(pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html"))))
-    furniture = furniture.select(F.col("host").alias("_host"), F.col("paths").alias("_paths"))
-    rows = pages.select(*kept, F.col(html).alias("_html")).join(furniture, host_of(F.col(url)) == F.col("_host"), "left").drop("_host")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in kept)
-    return rows.mapInArrow(extract(kept), f"{schema}{', ' if kept else ''}text string")
+    scratch = Scratch(spark, "page-text")
+    rows = pages.select(*kept, host_of(F.col(url)).alias("_host"), F.col(html).alias("_html"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_html")
+    made = "_blocks array<struct<paths: array<string>, text: string>>, _branches array<struct<path: string, content: binary>>"
+    parsed = scratch.keep(rows.mapInArrow(parse_pages([*kept, "_host"]), f"{schema}, {made}"))
+    furniture = scratch.keep(site_furniture(parsed))
+    joined = parsed.drop("_branches").join(furniture, F.col("_host") == F.col("_site"), "left")
+    important = F.filter("_blocks", lambda b: ~F.coalesce(F.arrays_overlap(b.paths, "_paths"), F.lit(False)))
+    return joined.select(*kept, F.array_join(F.transform(important, lambda b: b.text), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

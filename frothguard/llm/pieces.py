@@ -42,7 +42,11 @@ class PieceModel:
         self.pieces = {model.id_to_piece(i).replace(SPACE, " "): (score(i), i) for i in plain}
         self.starts = {piece[:k] for piece in self.pieces for k in range(1, len(piece) + 1)}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.texts = {i: piece.encode() for piece, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        texts = {i: piece.encode() for piece, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        spelled = [texts.get(i, b"") for i in range(count)]
+        self.letters = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+        self.lengths = np.array([len(t) for t in spelled])
+        self.places = np.cumsum(self.lengths) - self.lengths
         # no piece goes on after a word, so every way runs through the start of a run of spaces
         self.by_word = not any(" " in piece.lstrip(" ") for piece in self.pieces)
         self.words: dict[str, bytes] = {}
@@ -115,7 +119,10 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; ids that stand for no text add nothing, broken characters become U+FFFD."""
-        found = b"".join([self.texts.get(i, b"") for i in ids.tolist()])
+        ids = ids[(ids >= 0) & (ids < len(self.lengths))]
+        lengths = self.lengths[ids]
+        shift = self.places[ids] - (np.cumsum(lengths) - lengths)
+        found = self.letters[np.arange(lengths.sum()) + np.repeat(shift, lengths)].tobytes()
         return found.decode(errors="replace").removeprefix(" ")
 
 

@@ -1,6 +1,6 @@
 """Main text of made-up pages with and without declared parts."""
 
-from frothguard.llm.page_text import extract_text, main_text
+from frothguard.llm.page_text import Page, extract_text, main_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href=/x>Menu</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -9,11 +9,15 @@ four</p><div class="ad">Buy</div><form>Mail <input></form><section id="comments"
 <aside>Side</aside><!-- note --><footer>&copy; site</footer></body></html>"""
 
 
+def main_text(html):
+    return "\n".join(text for _, text in main_blocks(Page(html)))
+
+
 def test_declared_parts():
-    assert main_text(PAGE.format("a"), set()) == "Title a\nOne & a.\nTwo three four"
-    assert main_text("<p>a<p>b &lt;c&gt; <span class='share'>x</span>d<li>e", set()) == "a\nb <c> d\ne"
-    assert main_text("no markup < here", set()) == "no markup < here"
-    assert main_text("", set()) == main_text("<nav>only menu", set()) == ""
+    assert main_text(PAGE.format("a")) == "Title a\nOne & a.\nTwo three four"
+    assert main_text("<p>a<p>b &lt;c&gt; <span class='share'>x</span>d<li>e") == "a\nb <c> d\ne"
+    assert main_text("no markup < here") == "no markup < here"
+    assert main_text("") == main_text("<nav>only menu") == ""
 
 
 def test_furniture_is_learned_from_the_site(spark):
