@@ -174,6 +174,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that fail the base rule or a proven cutoff."""
     scratch = Scratch(spark, "quality")
-    measured = with_text_measures(docs)
+    # written before the verdict filters it: a filter pushed into the measures would repeat them many times
+    measured = scratch.keep(with_text_measures(docs))
     cutoffs = scratch.keep(learn_cutoffs(measured, read_table(spark, data_dir, "labels")))
     return judge_quality(measured, cutoffs).where("kept").select(docs.columns)
