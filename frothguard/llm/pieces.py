@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -40,7 +41,9 @@ class PieceModel:
         ranked = {round(model.get_score(i)) == model.get_score(i) for i in plain} == {True}
         score = (lambda i: -math.log(2 - model.get_score(i)) - math.log(math.log(count))) if ranked else model.get_score
         self.pieces = {model.id_to_piece(i).replace(SPACE, " "): (score(i), i) for i in plain}
-        self.starts = {piece[:k] for piece in self.pieces for k in range(1, len(piece) + 1)}
+        # score and ids of each piece; the beginnings of pieces have none
+        self.starts = {piece[:k]: None for piece in self.pieces for k in range(1, len(piece))}
+        self.starts |= {piece: (points, (i,)) for piece, (points, i) in self.pieces.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         texts = {i: piece.encode() for piece, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
         spelled = [texts.get(i, b"") for i in range(count)]
@@ -61,21 +64,24 @@ class PieceModel:
         """The ids of the best-scoring segmentation, given out as soon as they are certain."""
         ways: dict[int, tuple[float, int, tuple[int, ...]]] = {0: (0.0, -1, ())}  # position: score, previous, ids
         done, at, end = 0, 0, len(text)
+        starts, no_start = self.starts.get, ()
         while at < end:
             score = ways[at][0]
-            stop, known = at + 1, False
-            while stop <= end and (piece := text[at:stop]) in self.starts:
-                if found := self.pieces.get(piece):
-                    known |= stop == at + 1
-                    if stop not in ways or score + found[0] > ways[stop][0]:
-                        ways[stop] = (score + found[0], at, (found[1],))
+            stop = at + 1
+            while stop <= end and (found := starts(text[at:stop], no_start)) is not no_start:
+                if found:
+                    points = score + found[0]
+                    if stop not in ways or points > ways[stop][0]:
+                        ways[stop] = (points, at, found[1])
                 stop += 1
-            if not known:
+            if text[at] not in self.pieces:
                 spelled = tuple(self.bytes[b] for b in text[at].encode())
                 if at + 1 not in ways or score + BYTE_COST * len(spelled) > ways[at + 1][0]:
                     ways[at + 1] = (score + BYTE_COST * len(spelled), at, spelled)
             at += 1
-            if len(ways) > 64 or at == end:
+            if at == end:
+                yield from self.trace(ways, done, end)
+            elif len(ways) > 64:
                 meet = self.boundary(ways, at)
                 if meet > done:
                     yield from self.trace(ways, done, meet)
@@ -101,7 +107,7 @@ class PieceModel:
         return [i for ids in reversed(steps) for i in ids]
 
     def word(self, segment: str) -> bytes:
-        ids = np.fromiter(self.search(segment), dtype="<i4").tobytes()
+        ids = array("i", self.search(segment)).tobytes()
         if len(segment) < 64:
             if len(self.words) >= 400_000:
                 self.words.clear()

@@ -25,12 +25,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Further credential words, and the value that follows them on the line.
 CONTEXT = re.compile(
     r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|credentials?|bearer|private[ _-]key)\b"""
-    r"""["']?(?:\x20?[:=]\x20?|\x20is\x20|\x20)["']?([!-~]{8,256})""",
+    r"""["']?(?:\x20?[:=]\x20?|\x20is\x20|\x20)["']?([!-~]{8,})""",
     re.ASCII | re.IGNORECASE,
 )
 KINDS = ("assign", "access", "hex", "guess")
 LEAST_GUESSES = 10.0  # as a power of ten
-LONGEST = 64  # longer values are judged by their first part
+LONGEST_UNIT = 8  # characters that a repeat repeats
+# Guesses for a keyboard walk (its first key and length) and for how often a unit repeats.
+WALK, REPEAT = 2.7, 1.0
 
 # Frequent passwords and words in them, the most frequent first.
 COMMON_WORDS = """password 123456 qwerty admin welcome letmein login master dragon monkey shadow sunshine princess football
@@ -45,7 +47,7 @@ STEPS = {(row[i], row[i + d]) for row in KEY_ROWS for d in (1, -1) for i in rang
 
 
 def pieces(value: str) -> Iterator[tuple[int, int, float]]:
-    """Cheap pieces of a value: start, end and the logarithm (base 10) of their guesses."""
+    """Words and dates in a value: start, end and the logarithm (base 10) of their guesses."""
     low = value.lower()
     plain = low.translate(LOOKALIKES)
     for i in range(len(value)):
@@ -56,17 +58,6 @@ def pieces(value: str) -> Iterator[tuple[int, int, float]]:
                     break
         if found := DATE.match(value, i):
             yield i, found.end(), 4.6
-        j = i + 1
-        while j < len(value) and (low[j - 1], low[j]) in STEPS:
-            j += 1
-            if j - i >= 3:
-                yield i, j, math.log10(50 * (j - i))
-        for unit in range(1, min(8, (len(value) - i) // 2) + 1):
-            j = i + unit
-            while value.startswith(value[i : i + unit], j):
-                j += unit
-            if j - i >= max(3, 2 * unit):
-                yield i, j, unit * math.log10(alphabet(value[i : i + unit])) + math.log10((j - i) // unit)
 
 
 def alphabet(run: str) -> int:
@@ -76,16 +67,30 @@ def alphabet(run: str) -> int:
 
 
 def guess_cost(value: str) -> float:
-    """Logarithm (base 10) of the fewest guesses over all segmentations of ``value``."""
-    value = value[:LONGEST]
+    """Logarithm (base 10) of the fewest guesses over all segmentations of the whole ``value``.
+
+    Walks and repeats of any length grow by one step or unit at a time, so the work is linear.
+    """
+    size, each = len(value), math.log10(alphabet(value))
     by_end: dict[int, list] = {}
-    for start, end, cost in pieces(value):
-        by_end.setdefault(end, []).append((start, cost))
-    each = math.log10(alphabet(value))
-    cost = [0.0] * (len(value) + 1)
-    for end in range(1, len(value) + 1):
-        # a further piece multiplies the orders in which pieces can be tried
-        cost[end] = min([cost[end - 1] + each, *(cost[start] + c + (0.3 if start else 0.0) for start, c in by_end.get(end, ()))])
+    for start, end, guesses in pieces(value):
+        by_end.setdefault(end, []).append((start, guesses))
+    cost = [0.0] * (size + 1)
+    low, steps, walk = value.lower(), 1, math.inf
+    repeats = [[math.inf] * (size + 1) for _ in range(LONGEST_UNIT + 1)]
+    # a further piece multiplies the orders in which pieces can be tried
+    after = lambda start: cost[start] + (0.3 if start else 0.0)
+    for end in range(1, size + 1):
+        ways = [cost[end - 1] + each, *(after(start) + guesses for start, guesses in by_end.get(end, ()))]
+        steps = steps + 1 if end > 1 and (low[end - 2], low[end - 1]) in STEPS else 1
+        walk = min(walk, after(end - 3) + WALK) if steps >= 3 else math.inf
+        for unit in range(1, LONGEST_UNIT + 1):
+            least = unit * (3 if unit == 1 else 2)
+            if end >= least and value[end - least + unit : end] == value[end - least : end - unit]:
+                first = after(end - least) + unit * math.log10(alphabet(value[end - unit : end])) + REPEAT
+                repeats[unit][end] = min(repeats[unit][end - unit], first)
+                ways.append(repeats[unit][end])
+        cost[end] = min(*ways, walk)
     return cost[-1]
 
 
