@@ -106,9 +106,12 @@ def finish_modelling_table(hours: DataFrame, origin: DataFrame) -> DataFrame:
     return out.select(*MODELLING_COLUMNS)
 
 
-def modelling_table(raw: DataFrame) -> DataFrame:
-    """The hourly modelling table of raw readings (see module docstring)."""
-    return finish_modelling_table(hourly_rollup(raw), earliest_hour(raw))
+def modelling_table(raw: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """The hourly modelling table of raw readings (see module docstring).
+
+    Elapsed hours count from the one row of ``origin``, by default the earliest hour of ``raw``.
+    """
+    return finish_modelling_table(hourly_rollup(raw), earliest_hour(raw) if origin is None else origin)
 
 
 __all__ = [

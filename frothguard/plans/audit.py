@@ -181,7 +181,7 @@ def segment_concentration(rows: DataFrame, exact: bool = True) -> DataFrame:
     wrong = rows.filter(~F.col("is_correct")).select("margin")
     if exact:
         pct = exact_percentiles(present, ["feature"], "value", QUARTILE_EDGES)
-        cutoff = exact_percentiles(wrong, [], "margin", [0.75], buckets=None)
+        cutoff = exact_percentiles(wrong.withColumn("_all", F.lit(1)), ["_all"], "margin", [0.75])
     else:
         inner = approx_percentiles(present, ["feature"], "value", [0.25, 0.5, 0.75])
         ends = present.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))

@@ -119,17 +119,23 @@ def split_counts(model: PipelineModel, spark: SparkSession) -> DataFrame:
         F.count(F.lit(1)).alias("splits"))
 
 
-def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance of each feature in the basic boosted model: normalised gain and split count."""
-    _, model, features = fit_family(_m(spark, data_dir), "boosted_basic")
-    shares = spark.createDataFrame(
-        [(i, f, v) for i, (f, v) in enumerate(md.feature_importance(model, features))],
-        "index int, feature string, importance double")
-    counts = split_counts(model, spark)
-    out = shares.join(counts, "index", "left").fillna(0, subset=["splits"])
-    order = Window.orderBy(F.col("importance").desc(), "feature")
-    return out.select("feature", "importance", F.col("splits").cast("long"),
-                      F.row_number().over(order).cast("int").alias("importance_rank"))
+def tree_importance(spark: SparkSession, data_dir: str, size: md.ModelSize = md.FULL) -> DataFrame:
+    """Each feature's importance and rank in two tree models fitted on the training hours.
+
+    ``importance`` is the share of the impurity decrease in the forest, and the number of splits in
+    the boosted model.
+    """
+    m = _m(spark, data_dir)
+    _, forest, features = fit_family(m, "random_forest", size=size, class_weight="balanced")
+    _, boosted, _ = fit_family(m, "boosted_basic", size=size)
+    shares = spark.createDataFrame(md.feature_importance(forest, features), "feature string, importance double")
+    places = spark.createDataFrame(list(enumerate(features)), "index int, feature string")
+    counts = places.join(split_counts(boosted, spark), "index", "left").select(
+        "feature", F.coalesce("splits", F.lit(0)).cast("double").alias("importance"))
+    both = shares.select(F.lit("random_forest").alias("model_family"), "*").unionByName(
+        counts.select(F.lit("boosted_basic").alias("model_family"), "*"))
+    order = Window.partitionBy("model_family").orderBy(F.col("importance").desc(), "feature")
+    return both.withColumn("importance_rank", F.row_number().over(order).cast("int"))
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = 42, cut: str = CUT) -> DataFrame:
@@ -159,10 +165,15 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
     return fall.withColumn("importance_rank", F.row_number().over(order).cast("int"))
 
 
-def save_scoring_model(model: PipelineModel, features: list[str], threshold: float, folder: str, spark: SparkSession) -> str:
-    """Save the pipeline (fill stage, feature order, classifier) and its decision threshold."""
+def save_scoring_model(model: PipelineModel, features: list[str], threshold: float, folder: str, rows: DataFrame) -> str:
+    """Save the pipeline (fill stage, feature order, classifier), its decision threshold and time origin.
+
+    The origin is the earliest hour of the modelling table ``rows``, from which its elapsed hours count.
+    """
+    spark = rows.sparkSession
     model.write().overwrite().save(f"{folder}/pipeline")
-    meta = spark.createDataFrame([(json.dumps({"features": features, "threshold": threshold}),)], "value string")
+    origin = rows.agg(F.min(F.unix_micros("date"))).first()[0]
+    meta = spark.createDataFrame([(json.dumps({"features": features, "threshold": threshold, "origin": origin}),)], "value string")
     meta.coalesce(1).write.mode("overwrite").text(f"{folder}/meta")
     return folder
 
@@ -173,5 +184,11 @@ def load_scoring_model(spark: SparkSession, folder: str) -> tuple[PipelineModel,
     return model, meta["features"], float(meta["threshold"])
 
 
+def saved_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with the hour from which the saved model's elapsed hours count."""
+    micros = F.get_json_object("value", "$.origin").cast("long")
+    return spark.read.text(f"{folder}/meta").select(F.timestamp_micros(micros).alias("_origin"))
+
+
 def score_with(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return md.positive_score(model.transform(rows))

@@ -161,7 +161,7 @@ def fit_segment_policy(train: DataFrame, feature: str, score: str = "score", lab
                         F.col(label).alias("y"), F.lit(1).alias("_all")).persist()
     global_t = mt.best_threshold(rows, ["_all"], "f1_macro").select("_all", F.col("threshold").alias("_global"))
     edges = quantile_edges(exact_percentiles(rows.select("_all", F.col("_x").alias("value")), ["_all"], "value",
-                                             QUARTILE_EDGES, buckets=None), ["_all"])
+                                             QUARTILE_EDGES), ["_all"])
     binned = rows.join(F.broadcast(edges), "_all").withColumn("bin", bin_of(F.col("_x"), F.col("edges"))).filter(
         F.col("bin").isNotNull())
     per_bin = binned.groupBy("bin").agg(

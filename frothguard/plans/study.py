@@ -26,7 +26,7 @@ from frothguard.operators.metrics import confusion, macro_from_counts
 from frothguard.operators.neighbours import smote as smote_rows
 from frothguard.operators.rollup import modelling_table
 from frothguard.plans.experiments import fold_metrics, pooled_thresholds, ranked_experiments, summarise
-from frothguard.plans.models import labelled, load_scoring_model, save_scoring_model, score_with
+from frothguard.plans.models import labelled, load_scoring_model, save_scoring_model, saved_origin, score_with
 from frothguard.session import fresh_dir
 from frothguard.sources.sinks import write_csv, write_parquet
 from frothguard.sources.tables import read_raw_readings, read_risk_scores, read_table
@@ -180,7 +180,7 @@ def holdout_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = N
     scored = score_with(model, split).persist()
     folder = out_dir or fresh_dir(spark, "holdout")
     split.select(*FEATURES, LABEL, "split").write.mode("overwrite").partitionBy("split").parquet(f"{folder}/sets")
-    save_scoring_model(model, FEATURES, 0.5, f"{folder}/model", spark)
+    save_scoring_model(model, FEATURES, 0.5, f"{folder}/model", m)
     pred = (F.col("score") >= 0.5).cast("int")
     write_csv(confusion(scored.withColumn("y", F.col(LABEL)), ["split"], pred), f"{folder}/confusion_matrices")
     imp = md.feature_importance(model, FEATURES)
@@ -196,7 +196,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     new session, and score every hour with both."""
     m = modelling_table(read_raw_readings(spark, data_dir)).persist()
     _, model = holdout_model(m)
-    folder = save_scoring_model(model, FEATURES, 0.5, fresh_dir(spark, "roundtrip"), spark)
+    folder = save_scoring_model(model, FEATURES, 0.5, fresh_dir(spark, "roundtrip"), m)
     before = score_with(model, m).select(*KEYS, F.col("score").alias("score_before"))
     other = spark.newSession()
     loaded, _, _ = load_scoring_model(other, folder)
@@ -224,7 +224,7 @@ def refit_best(spark: SparkSession, data_dir: str, folder: str | None = None, si
     if model is None:
         model = md.scoring_pipeline(md.prior_stage(prior or 0.0), {}, FEATURES).fit(m)
     folder = folder or fresh_dir(spark, "best_model")
-    save_scoring_model(model, FEATURES, threshold, folder, spark)
+    save_scoring_model(model, FEATURES, threshold, folder, m)
     return folder, model, setting, threshold
 
 
@@ -237,11 +237,14 @@ def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "experiment string, feature string, importance double, threshold double, model_path string")
 
 
-def score_new_readings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every hourly row with a saved model at its saved threshold."""
+def score_new_readings(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score every hourly row with a saved model at its saved threshold; the scores are written to a table.
+
+    Elapsed hours count from the saved model's origin, so a row's score doesn't depend on the other rows.
+    """
     if model_dir is None:
         model_dir = refit_best(spark, data_dir)[0]
     model, _, threshold = load_scoring_model(spark, model_dir)
-    m = modelling_table(read_raw_readings(spark, data_dir))
-    scored = score_with(model, m)
-    return scored.select(*KEYS, "score", (F.col("score") >= F.lit(threshold)).cast("int").alias("pred"))
+    m = modelling_table(read_raw_readings(spark, data_dir), saved_origin(spark, model_dir))
+    scored = score_with(model, m).select(*KEYS, "score", (F.col("score") >= F.lit(threshold)).cast("int").alias("pred"))
+    return write_parquet(scored, out_dir or fresh_dir(spark, "new_scores"))
