@@ -111,7 +111,7 @@ def model_boosted_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_counts(model: PipelineModel, spark: SparkSession) -> DataFrame:
     """Number of splits on each feature index, read from the saved tree data."""
     folder = fresh_dir(spark, "tree_model")
-    model.stages[-1].write().overwrite().save(folder)
+    model.stages[-1].write().save(folder)
     nodes = spark.read.parquet(f"{folder}/data")
     node = "nodeData" if "nodeData" in nodes.columns else None
     split = F.col(f"{node}.split.featureIndex") if node else F.col("split.featureIndex")
@@ -171,10 +171,10 @@ def save_scoring_model(model: PipelineModel, features: list[str], threshold: flo
     The origin is the earliest hour of the modelling table ``rows``, from which its elapsed hours count.
     """
     spark = rows.sparkSession
-    model.write().overwrite().save(f"{folder}/pipeline")
+    model.write().save(f"{folder}/pipeline")
     origin = rows.agg(F.min(F.unix_micros("date"))).first()[0]
     meta = spark.createDataFrame([(json.dumps({"features": features, "threshold": threshold, "origin": origin}),)], "value string")
-    meta.coalesce(1).write.mode("overwrite").text(f"{folder}/meta")
+    meta.coalesce(1).write.text(f"{folder}/meta")
     return folder
 
 

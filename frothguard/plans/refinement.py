@@ -10,6 +10,7 @@ small however large the plant is.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -164,21 +165,34 @@ STAGES = [
 ]
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the files of a folder: it changes with any file's name, size or time."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
 def study_run(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """All stages in dependency order; each persists its output before the next runs.
 
-    The run folder is derived from the input folder, so a rerun after a stop
-    finds the stages that finished (their tables are complete) and runs only
-    the rest; a rerun after completion changes nothing.
+    The run folder is named after the state of the input files, so a rerun after a stop finds the
+    stages that finished and runs only the rest, while changed input gives a new run. Each attempt
+    at a stage writes to a folder of its own; one that was stopped is left as it is.
     """
-    run_dir = run_dir or f"{work_root(spark)}/study-{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}"
-    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    run = f"{(run_dir or work_root(spark)).rstrip('/')}/study-{input_state(spark, data_dir)}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(run).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     sizes = []
     for position, (name, job) in enumerate(STAGES, start=1):
-        target = f"{run_dir}/{name}"
-        done = fs.Path(f"{target}/_SUCCESS")
-        if not done.getFileSystem(conf).exists(done):
-            job(spark, data_dir).write.mode("overwrite").parquet(target)
+        finished = files.globStatus(path(f"{run}/{name}-*/_SUCCESS"))
+        if finished:
+            target = finished[0].getPath().getParent().toString()
+        else:
+            target = f"{run}/{name}-{uuid.uuid4().hex[:12]}"
+            job(spark, data_dir).write.parquet(target)
         sizes.append((name, position, spark.read.parquet(target).count()))
     return spark.createDataFrame(sizes, "stage string, position int, output_rows long")

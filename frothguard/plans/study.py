@@ -179,7 +179,7 @@ def holdout_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = N
     split, model = holdout_model(m)
     scored = score_with(model, split).persist()
     folder = out_dir or fresh_dir(spark, "holdout")
-    split.select(*FEATURES, LABEL, "split").write.mode("overwrite").partitionBy("split").parquet(f"{folder}/sets")
+    split.select(*FEATURES, LABEL, "split").write.partitionBy("split").parquet(f"{folder}/sets")
     save_scoring_model(model, FEATURES, 0.5, f"{folder}/model", m)
     pred = (F.col("score") >= 0.5).cast("int")
     write_csv(confusion(scored.withColumn("y", F.col(LABEL)), ["split"], pred), f"{folder}/confusion_matrices")

@@ -16,18 +16,18 @@ def output_dir(df: DataFrame, purpose: str, folder: str | None = None) -> str:
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (overwriting) and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to a new folder and return the table read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Headed CSV export, overwriting."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.option("header", True).csv(path)
     return path
 
 
 def write_json_record(df: DataFrame, path: str) -> str:
     """A flat summary record as JSON."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.coalesce(1).write.json(path)
     return path
