@@ -1,9 +1,10 @@
 """Personal data in texts: proven formats, and further candidates chosen by boosted trees.
 
 Generous patterns propose spans that may overlap. Boosted trees judge each by its format and the text
-around it; they learn from the candidates whose format can be proven. The threshold is calibrated on
-candidates kept out of the training. Everything runs as column expressions: the trained trees become
-one too, so no row leaves its partition.
+around it. They learn from proven phones and emails, rewritten in their own context the way people write
+them without a country code or in disguise, and from numbers whose form or context shows another use.
+Thresholds are calibrated on examples kept out of the training. Everything runs as column expressions:
+the trained trees become one too, so no row leaves its partition.
 """
 
 from __future__ import annotations
@@ -26,8 +27,17 @@ LOOSE_NUMBER = r"(?<![0-9A-Za-z])[(+]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,24}+(?![0
 LOOSE_EMAIL = r"(?i)\b[a-z0-9._-]{2,64}+\x20?(?:@|[(\[]at[)\]])\x20?[a-z0-9-]{2,64}+(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[a-z]{2,24}+){1,4}+"
 KINDS = ("email", "ip", "card", "phone", "other")
 CONTEXT = r"(?i)(mail|contact|phone|tel|mobil|call|fax|card|visa|account|iban|passport|ssn|kontakt|karte|tarjeta|carte|address)"
-
-TRAINING_ROWS = 20_000  # the trees are fitted on at most so many candidates
+# Words, signs and forms that show another use of a number: orders, amounts, dates, versions.
+OTHER_USE = (
+    r"(?i)(?:(?<![\p{L}])(?:order|invoice|version|isbn|issn|serial|item|batch|ticket|total|price|amount|bestellung|rechnung|pedido|factura|commande|facture)"
+    r"(?:\x20(?:no|nr|number))?[\x20.:#]{0,3}|[$€£]\x20?)$"
+)
+UNIT = r"^\x20?(?:[%$€£]|(?:kg|km|mm|cm|ms|kb|mb|gb|eur|usd)(?![a-z]))"
+DATE_OR_VERSION = (
+    r"^(?:(?:19|20)[0-9]{2}([-/.])[01]?[0-9]\1[0-3]?[0-9](?![0-9])|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])|[0-9]+(?:\.[0-9]+){3}$)"
+)
+
+TRAINING_ROWS = 20_000  # the trees are fitted on at most so many examples
 TREES, DEPTH = 10, 3
 PRECISION = 0.995
 CHUNK = 256
@@ -86,7 +96,7 @@ def features(span: Column) -> Column:
     return F.array(
         F.length(span.value).cast("double"),
         F.length(digits(span.value)).cast("double"),
-        rest(" "), rest("-"), rest("."), rest("()/"), rest("@"),
+        rest(" "), rest("-"), rest("."), rest("()[]/"), rest("@"),
         number(span.value.startswith("+")),
         number(F.call_function("luhn_check", digits(span.value))),
         number(span.before.rlike(CONTEXT)),
@@ -94,6 +104,7 @@ def features(span: Column) -> Column:
         number(span.before.rlike(r"[=:#\"'] ?$")),
         number(span.after.rlike(r"^[\"'%$]")),
         F.length(digits(F.concat(span.before, span.after))).cast("double"),
+        number(span.value.rlike(r"\.\x20")),
     )
 
 
@@ -124,15 +135,57 @@ def tree_score(node: object, x: Column) -> Column:
     return F.when(F.get(x, F.lit(split.featureIndex())) <= split.threshold(), tree_score(node.leftChild(), x)).otherwise(tree_score(node.rightChild(), x))
 
 
+def is_address(span: Column) -> Column:
+    """Whether a loose span is an email address rather than a number."""
+    return span.value.rlike(r"(?i)@|[(\[]at[)\]]")
+
+
+def other_use(span: Column) -> Column:
+    """Whether the form or context of a loose number shows that it is no personal data."""
+    long_run = span.value.rlike("^(?!00)[0-9]{13,}$") & ~F.call_function("luhn_check", digits(span.value))
+    return ~is_address(span) & (span.before.rlike(OTHER_USE) | span.after.rlike(UNIT) | span.value.rlike(DATE_OR_VERSION) | long_run)
+
+
+def rewritten(span: Column) -> Column:
+    """Examples made from a proven phone or email: its loose forms, and like forms of another use."""
+    example = lambda value, label, before=span.before: F.struct(
+        F.struct(value.alias("value"), before.alias("before"), span.after.alias("after")).alias("span"), F.lit(label).alias("label")
+    )
+    # the last ten digits are the national number
+    national = F.right(digits(span.value), F.lit(10))
+    number = lambda form: F.regexp_replace(national, "^([0-9]*)([0-9]{3})([0-9]{4})$", form)
+    phone = F.array(
+        *[example(number(form), 1.0) for form in ("($1) $2-$3", "$1-$2-$3", "$1.$2.$3", "$1 $2 $3")],
+        example(national, 1.0, F.lit(" phone ")),
+        example(national, 0.0, F.lit(" and ")),
+        example(F.left(national, F.lit(8)), 0.0, F.lit(" and ")),
+        example(F.regexp_replace(national, "^.(.)(..)(..).*$", "20$1$1-$2-$3"), 0.0),
+        example(F.regexp_replace(national, r"(?<=[0-9])(?=(?:[0-9]{3})+$)", "."), 0.0),
+    )
+    address = lambda at, dot: F.regexp_replace(F.regexp_replace(span.value, r"\.(?=[^@]*$)", dot), "@", at)
+    email = F.array(
+        *[example(address(at, dot), 1.0) for at, dot in ((" (at) ", " (dot) "), (" [at] ", " [dot] "), ("(at)", "(dot)"), ("(at)", "."), (" @ ", "."))],
+        # a place after "@" that ends its sentence
+        example(address(" @ ", ". "), 0.0), example(address("@", ". "), 0.0),
+    )
+    return F.when(span.kind == "phone", phone).when(span.kind == "email", email)
+
+
 def learn_selector(candidates: DataFrame) -> Callable[[Column], Column]:
-    """A condition that selects loose spans, learned from those that a proven span confirms.
+    """A condition that selects loose spans, learned from rewritten proven spans and numbers of other use.
 
-    Candidates are told apart by a hash of their value, so copies never stand on both sides. Without
-    both kinds of examples, or if no threshold is precise enough, nothing is selected.
+    Examples are told apart by a hash of the value they stem from, so copies never stand on both
+    sides. Numbers and addresses have a threshold each; a kind without a precise enough one, or all
+    of them without both sorts of examples, selects nothing.
     """
-    rows = candidates.select(F.explode(F.transform("loose", lambda s: F.struct(
-        features(s).alias("x"), overlaps(s, F.col("proven")).cast("double").alias("label"), F.xxhash64(s.value).alias("part")
-    ))).alias("s")).select("s.*")
+    known = F.filter("proven", lambda s: s.kind.isin("phone", "email"))
+    made = candidates.select(F.explode(known).alias("s")).select(F.xxhash64("s.value").alias("part"), F.inline(rewritten(F.col("s"))))
+    others = F.filter("loose", lambda s: other_use(s) & ~overlaps(s, F.col("proven")))
+    seen = candidates.select(F.explode(others).alias("s")).select(
+        F.xxhash64("s.value").alias("part"), F.struct("s.value", "s.before", "s.after").alias("span"), F.lit(0.0).alias("label")
+    )
+    examples = made.unionByName(seen)
+    rows = examples.select("part", "label", features(F.col("span")).alias("x"), is_address(F.col("span")).alias("address"))
     sample = rows.where("part % 2 = 0").orderBy("part").limit(TRAINING_ROWS).select("label", array_to_vector("x").alias("features")).cache()
     nothing = lambda span: F.lit(False)
     if sample.select("label").distinct().count() < 2:
@@ -144,15 +197,20 @@ def learn_selector(candidates: DataFrame) -> Callable[[Column], Column]:
     score = lambda x: sum((tree_score(root, x) * weight for weight, root in roots), F.lit(0.0))
 
     steps = 40  # margins from -2 to 2
-    bins = rows.where("part % 2 <> 0").select(F.floor((score(F.col("x")) + 2) * steps / 4).alias("bin"), "label")
-    tally = bins.groupBy("bin").agg(F.count("*").alias("n"), F.sum("label").alias("hits")).orderBy(F.desc("bin")).collect()
-    least, total, hits = None, 0, 0.0
-    for row in tally:
-        total, hits = total + row.n, hits + row.hits
-        # one more miss than was seen stands for the luck of few examples
-        if hits / (total + 1) >= PRECISION:
-            least = row.bin * 4 / steps - 2
-    return nothing if least is None else lambda span: score(features(span)) >= least
+    bins = rows.where("part % 2 <> 0").select("address", F.floor((score(F.col("x")) + 2) * steps / 4).alias("bin"), "label")
+    tally = bins.groupBy("address", "bin").agg(F.count("*").alias("n"), F.sum("label").alias("hits")).orderBy(F.desc("bin")).collect()
+    least = {}
+    for address in (True, False):
+        total, hits = 0, 0.0
+        for row in (r for r in tally if r.address == address):
+            total, hits = total + row.n, hits + row.hits
+            # one more miss than was seen stands for the luck of few examples
+            if hits / (total + 1) >= PRECISION:
+                least[address] = row.bin * 4 / steps - 2
+    if not least:
+        return nothing
+    bound = lambda span: F.when(is_address(span), F.lit(least.get(True))).otherwise(F.lit(least.get(False)))
+    return lambda span: ~other_use(span) & F.coalesce(score(features(span)) >= bound(span).cast("double"), F.lit(False))
 
 
 def find_personal_data(spark: SparkSession, documents: DataFrame, text: str = "text") -> DataFrame:

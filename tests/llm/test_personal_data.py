@@ -1,4 +1,4 @@
-"""Proven spans against a plain search, on made-up personal data."""
+"""Proven spans against a plain search, and loosely written ones, on made-up personal data."""
 
 import random
 import re
@@ -42,3 +42,22 @@ def test_proven_spans_equal_a_plain_search(spark):
         assert base == plain_spans(text), text[:300]
         assert all(text[s.start : s.end] == s.value for s in got[i])
     assert find_personal_data(spark, table.limit(0)).count() == 0
+
+
+def test_loosely_written_spans_are_reported(spark):
+    # made-up people and numbers
+    rng = random.Random(5)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(10**4):04}"
+    texts = [f"we saw it and wrote +1 {number()} on the wall, then user{i}.x@mail{i % 7}.example.com by the door" for i in range(600)]
+    texts += [f"it came with order {rng.randrange(10**9, 10**10)} by post" for _ in range(200)]
+    asked = {
+        "you can reach them at (509) 555-1234 all day": ["(509) 555-1234"],
+        "or write to jane (at) example (dot) org today": ["jane (at) example (dot) org"],
+        "it came with order 5095551234 by post": [],
+        "on 2024-05-12 there were 12345678 of them": [],
+        "we had lunch @ noon. then we left": [],
+    }
+    rows = spark.createDataFrame(list(enumerate([*texts, *asked])), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_personal_data(spark, rows).collect()}
+    for i, (text, values) in enumerate(asked.items(), len(texts)):
+        assert [s.value for s in got[i]] == values, text
