@@ -1,13 +1,11 @@
-"""SentencePiece ids of texts and back, by a Viterbi search that works on a stream.
+"""SentencePiece ids of texts and back.
 
-The search keeps the best way to reach each of the next few positions, no further than the longest
-piece. Ids are final as soon as the ways to all open positions run through one boundary, so memory
-doesn't grow with the text.
+Texts are cut before each run of spaces, which no piece goes across, and the model's own encoder turns
+each word into ids. These are the ids of the whole text, and frequent words are encoded only once.
 """
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from array import array
@@ -19,39 +17,36 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as messages
 
 from frothguard.llm.storage import sliced
 
 SPACE = "▁"
 SEGMENT = re.compile(r" +[^ ]*")
-BYTE_COST = -25.0  # a character is spelled in bytes only where no piece has it
 
 
 class PieceModel:
-    """The pieces of a model file with a score for each.
-
-    A unigram model brings logarithmic probabilities. A merge model only ranks its pieces; their
-    probabilities are then taken to fall as one over the rank.
-    """
+    """A model file's encoder, without changes to the text, and the text of each of its ids."""
 
     def __init__(self, path: str) -> None:
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        with open(path, "rb") as file:
+            settings = messages.ModelProto.FromString(file.read())
+        # words bring their own spaces
+        settings.normalizer_spec.add_dummy_prefix = False
+        settings.normalizer_spec.remove_extra_whitespaces = False
+        settings.normalizer_spec.precompiled_charsmap = b""
+        self.model = model = sentencepiece.SentencePieceProcessor(model_proto=settings.SerializeToString())
         count = model.get_piece_size()
         plain = [i for i in range(count) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        ranked = {round(model.get_score(i)) == model.get_score(i) for i in plain} == {True}
-        score = (lambda i: -math.log(2 - model.get_score(i)) - math.log(math.log(count))) if ranked else model.get_score
-        self.pieces = {model.id_to_piece(i).replace(SPACE, " "): (score(i), i) for i in plain}
-        # score and ids of each piece; the beginnings of pieces have none
-        self.starts = {piece[:k]: None for piece in self.pieces for k in range(1, len(piece))}
-        self.starts |= {piece: (points, (i,)) for piece, (points, i) in self.pieces.items()}
+        pieces = {i: model.id_to_piece(i).replace(SPACE, " ") for i in plain}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        texts = {i: piece.encode() for piece, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        texts = {i: piece.encode() for i, piece in pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
         spelled = [texts.get(i, b"") for i in range(count)]
         self.letters = np.frombuffer(b"".join(spelled), dtype=np.uint8)
         self.lengths = np.array([len(t) for t in spelled])
         self.places = np.cumsum(self.lengths) - self.lengths
-        # no piece goes on after a word, so every way runs through the start of a run of spaces
-        self.by_word = not any(" " in piece.lstrip(" ") for piece in self.pieces)
+        # no piece goes on after a word, so texts can be cut at the start of a run of spaces
+        self.by_word = not any(" " in piece.lstrip(" ") for piece in pieces.values())
         self.words: dict[str, bytes] = {}
 
     @staticmethod
@@ -60,54 +55,17 @@ class PieceModel:
         """One model for all tasks that a worker process runs."""
         return PieceModel(path)
 
-    def search(self, text: str) -> Iterator[int]:
-        """The ids of the best-scoring segmentation, given out as soon as they are certain."""
-        ways: dict[int, tuple[float, int, tuple[int, ...]]] = {0: (0.0, -1, ())}  # position: score, previous, ids
-        done, at, end = 0, 0, len(text)
-        starts, no_start = self.starts.get, ()
-        while at < end:
-            score = ways[at][0]
-            stop = at + 1
-            while stop <= end and (found := starts(text[at:stop], no_start)) is not no_start:
-                if found:
-                    points = score + found[0]
-                    if stop not in ways or points > ways[stop][0]:
-                        ways[stop] = (points, at, found[1])
-                stop += 1
-            if text[at] not in self.pieces:
-                spelled = tuple(self.bytes[b] for b in text[at].encode())
-                if at + 1 not in ways or score + BYTE_COST * len(spelled) > ways[at + 1][0]:
-                    ways[at + 1] = (score + BYTE_COST * len(spelled), at, spelled)
-            at += 1
-            if at == end:
-                yield from self.trace(ways, done, end)
-            elif len(ways) > 64:
-                meet = self.boundary(ways, at)
-                if meet > done:
-                    yield from self.trace(ways, done, meet)
-                    ways = {p: w for p, w in ways.items() if p >= meet}
-                    done = meet
-
-    @staticmethod
-    def boundary(ways: dict, at: int) -> int:
-        """The last position that the ways to all positions from ``at`` on run through."""
-        open_ends = {p for p in ways if p >= at}
-        while len(open_ends) > 1:
-            last = max(open_ends)
-            open_ends.remove(last)
-            open_ends.add(ways[last][1])
-        return open_ends.pop()
-
-    @staticmethod
-    def trace(ways: dict, start: int, end: int) -> list[int]:
-        steps = []
-        while end > start:
-            _, end, ids = ways[end]
-            steps.append(ids)
-        return [i for ids in reversed(steps) for i in ids]
+    def ids(self, segment: str) -> bytes:
+        """Ids of a part of a text. The sign that stands for a space in pieces is spelled in bytes."""
+        first, *rest = segment.split(SPACE)
+        found = array("i", self.model.encode(first))
+        for part in rest:
+            found.extend(self.bytes[b] for b in SPACE.encode())
+            found.extend(self.model.encode(part))
+        return found.tobytes()
 
     def word(self, segment: str) -> bytes:
-        ids = array("i", self.search(segment)).tobytes()
+        ids = self.ids(segment)
         if len(segment) < 64:
             if len(self.words) >= 400_000:
                 self.words.clear()
@@ -119,7 +77,7 @@ class PieceModel:
         if not text:
             return b""
         if not self.by_word:
-            return np.fromiter(self.search(" " + text), dtype="<i4").tobytes()
+            return self.ids(" " + text)
         known, word = self.words.get, self.word
         return b"".join([known(s) or word(s) for s in SEGMENT.findall(" " + text)])
 
@@ -156,8 +114,8 @@ def converted(rows: DataFrame, source: str, target: str, model: str, encode: boo
 def encode_pieces(documents: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``documents`` with the piece ids of each whole text.
 
-    Null texts have null ids and empty texts none. Characters without a piece are spelled in bytes,
-    so decoding gives back every text. A column already named as ``ids`` is replaced.
+    Ids are those of the model's own encoder. Null texts have null ids and empty texts none. Characters
+    without a piece are spelled in bytes, and so is a literal "▁", so decoding gives back every text. A column already named as ``ids`` is replaced.
     """
     return converted(documents, text, ids, model, True)
 

@@ -1,11 +1,10 @@
-"""The streamed search against the library's own unigram search, and exact round trips."""
+"""Ids against the library's own, and exact round trips."""
 
 import os
 import random
 
 import numpy as np
 import sentencepiece
-from sentencepiece import sentencepiece_model_pb2 as messages
 
 from frothguard.llm.pieces import PieceModel, decode_pieces, encode_pieces
 
@@ -16,21 +15,15 @@ def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_search_scores_as_well_as_the_library(tmp_path):
-    ours = PieceModel(model_path())
-    model = messages.ModelProto.FromString(open(model_path(), "rb").read())
-    model.trainer_spec.model_type = messages.TrainerSpec.UNIGRAM
-    for i, piece in enumerate(model.pieces):
-        if known := ours.pieces.get(piece.piece.replace("▁", " ")):
-            piece.score = known[0] if known[1] == i else piece.score
-    theirs = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-    scores = {i: s for s, i in ours.pieces.values()}
+def test_ids_equal_the_library():
+    ours, theirs = PieceModel(model_path()), sentencepiece.SentencePieceProcessor(model_file=model_path())
     rng = random.Random(9)
-    texts = ["".join(rng.choice(["th", "e", "ing", " ", "Ein", "schl", "q", "o", "u"]) for _ in range(200)).strip() for _ in range(80)]
-    for text in texts + ["x" * 3000, "thing" * 400]:
-        got, best = np.frombuffer(ours.encode(text), "<i4").tolist(), theirs.encode(text)
-        assert ours.decode(np.array(got)) == text
-        assert abs(sum(scores[i] for i in got) - sum(scores[i] for i in best)) < 0.01, text
+    parts = ["th", "e", "ing", " ", "  ", "Ein", "schl", "q", "o", "u", "\n", "é", "日", "<s>", "42"]
+    texts = ["".join(rng.choice(parts) for _ in range(200)) for _ in range(300)]
+    for text in texts + ["x" * 3000, "thing" * 400, *(t for t in TEXTS if "▁" not in t)]:
+        got = np.frombuffer(ours.encode(text), "<i4")
+        assert got.tolist() == theirs.encode(text), text
+        assert ours.decode(got) == text
 
 
 def test_round_trip_and_odd_rows(spark):
