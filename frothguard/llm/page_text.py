@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,29 +33,53 @@ NOISE_ROLES = set("navigation banner contentinfo complementary search dialog ale
 NOISE_WORDS = set("""ad ads advert advertisement adverts adsense banner sponsor sponsored promo promotion cookie cookies consent gdpr notice
 notices popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus replies
 share sharing social related recommended newsletter subscribe signup login search widget toolbar pagination pager""".split())
+# Those that, standing alone, name a branch of other texts even where it holds articles.
+SIDE_WORDS = set("""ad ads advert advertisement adverts adsense sponsor sponsored promo promotion comment comments disqus replies
+related recommended""".split())
 WORDS = re.compile(r"[a-z]+")
 IMPLIED_END = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = set("article main section div body ul ol table td blockquote".split())
 
 
+class Element(NamedTuple):
+    """An open element. ``marks`` numbers the elements around it, and itself, that a name marks as noise."""
+
+    tag: str
+    path: str = ""
+    noise: bool = False
+    inside: bool = False  # an article
+    silent: bool = False  # inline, and named as noise
+    marks: frozenset[int] = frozenset()
+
+
 class Page(HTMLParser):
-    """Blocks of text with the chain of elements they lie in."""
+    """Blocks of text with the chain of elements they lie in.
+
+    A name such as "has-sidebar" can also stand on the layout around an article. So names around the
+    articles that have the fewest of them don't count; more names around others, such as a list of
+    comments, do.
+    """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, noise, inside an article
-        self.blocks: list[tuple[tuple, str]] = []
+        self.open: list[Element] = []
+        self.found: list[tuple[tuple, Element, str]] = []
         self.words: list[str] = []
-        self.article = False
+        self.articles: list[tuple[str, frozenset[int]]] = []
+        self.named = 0
         self.feed(html)
         self.close()
         self.end_block()
+        own = [marks for tag, marks in self.articles if tag == "article"] or [marks for _, marks in self.articles]
+        fewest = min(map(len, own), default=0)
+        layout = frozenset().union(*(marks for marks in own if len(marks) == fewest))
+        self.article = bool(own)
+        self.blocks = [((chain, e.noise or not e.marks <= layout, e.inside), text) for chain, e, text in self.found]
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.words).split()):
-            chain = tuple(path for tag, path, *_ in self.open if tag not in INLINE)
-            _, _, noise, inside = self.open[-1] if self.open else ("", "", False, False)
-            self.blocks.append(((chain, noise, inside), text))
+            chain = tuple(e.path for e in self.open if e.tag not in INLINE)
+            self.found.append((chain, self.open[-1] if self.open else Element(""), text))
         self.words = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,38 +92,46 @@ class Page(HTMLParser):
             return
         named = dict(attrs)
         label = f"{named.get('class') or ''} {named.get('id') or ''}".lower()
-        _, path, noise, inside = self.open[-1] if self.open else ("", "", False, False)
+        around = self.open[-1] if self.open else Element("")
         main = tag in ("article", "main") or named.get("role") in ("main", "article")
-        known = not NOISE_WORDS.isdisjoint(WORDS.findall(label)) and tag not in ("html", "body")
-        stated = tag in NOISE or tag == "header" and not inside or named.get("role") in NOISE_ROLES or known or "hidden" in named
+        side = not SIDE_WORDS.isdisjoint(label.split())
+        known = side if main else not NOISE_WORDS.isdisjoint(WORDS.findall(label)) and tag not in ("html", "body")
+        stated = tag in NOISE or tag == "header" and not around.inside or named.get("role") in NOISE_ROLES or "hidden" in named
         # a known use outweighs the element, so a comment marked up as an article is no main text
-        noise = noise or stated
-        self.article |= main and not noise
-        self.open.append((tag, f"{path}/{tag}{'.' + '.'.join(sorted(label.split())) if label.strip() else ''}", noise, inside or (main and not noise)))
+        noise = around.noise or stated or side and tag not in ("html", "body")
+        marks = around.marks
+        if known and not noise:
+            self.named += 1
+            marks |= {self.named}
+        if main and not noise:
+            self.articles.append(("main" if tag == "main" or named.get("role") == "main" else "article", marks))
+        path = f"{around.path}/{tag}{'.' + '.'.join(sorted(label.split())) if label.strip() else ''}"
+        silent = tag in INLINE and (around.silent or stated or known)
+        self.open.append(Element(tag, path, noise, around.inside or (main and not noise), silent, marks))
 
     def end_implied(self, tag: str) -> None:
         """Close the paragraph or item that a new block ends without a tag."""
         closes = IMPLIED_END.get(tag, {"p"} if tag not in INLINE else set())
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] in closes:
+            if self.open[k].tag in closes:
                 del self.open[k:]
                 break
-            if self.open[k][0] in HOLDERS:
+            if self.open[k].tag in HOLDERS:
                 break
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 del self.open[k:]
                 break
-            if tag in INLINE and self.open[k][0] not in INLINE:
+            if tag in INLINE and self.open[k].tag not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
         # an inline element with a stated use never adds to the block around it
-        if self.open and self.open[-1][2] and self.open[-1][0] in INLINE and not any(o[2] for o in self.open if o[0] not in INLINE):
+        if self.open and self.open[-1].silent:
             return
         self.words.append(data)
 

@@ -20,6 +20,19 @@ def test_declared_parts():
     assert main_text("") == main_text("<nav>only menu") == ""
 
 
+def test_names_on_the_layout_around_an_article():
+    text = "<p>Story</p><div class='share-bar'>Share</div>"
+    comments = "<ol class=comment-list><li class=comment><article class=comment-body>Nice</article></li></ol>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><main><article>{text}</article></main><div class=sidebar>Side</div></div>",
+        f"<div class='has-sidebar'><article>{text}</article>{comments}</div>",
+        f"<main><div class='has-sidebar'><article>{text}</article></div></main>",
+        f"<article class='post comments-open'>{text}</article>{comments}",
+        f"<div class=txt>{text}</div>{comments}",
+    ):
+        assert main_text(page) == "Story", page
+
+
 def test_furniture_is_learned_from_the_site(spark):
     plain = "<body><div class=top>Our shop since 1999</div><div class=txt><p>Story {0}</p><p>More of {0}</p></div></body>"
     same = "<body><div class=txt><p>Always the same</p></div></body>"
