@@ -22,12 +22,13 @@ from frothguard.llm.storage import sliced
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Further credential words, and the value that follows them on the line.
+# Further credential words, up to the value that follows them on the line.
 CONTEXT = re.compile(
     r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|credentials?|bearer|private[ _-]key)\b"""
-    r"""["']?(?:\x20?[:=]\x20?|\x20is\x20|\x20)["']?([!-~]{8,})""",
+    r"""["']?(?:\x20?[:=]\x20?|\x20is\x20|\x20)["']?(?=[!-~]{8})""",
     re.ASCII | re.IGNORECASE,
 )
+VALUE = re.compile(r"[!-~]+")
 KINDS = ("assign", "access", "hex", "guess")
 LEAST_GUESSES = 10.0  # as a power of ten
 LONGEST_UNIT = 8  # characters that a repeat repeats
@@ -104,9 +105,14 @@ def secrets_in(text: str) -> list[tuple[str, int, int, float]]:
     found += [("hex", *m.span(), guess_cost(m[0])) for m in HEX.finditer(text)]
     if any(word in low for word in ("pass", "pwd", "secret", "token", "api", "credential", "bearer", "private")):
         base = sorted((start, end) for _, start, end, _ in found)
+        judged = 0
         for m in CONTEXT.finditer(text):
-            value = m[1].rstrip("\"'.,;:)")
-            start, end = m.start(1), m.start(1) + len(value)
+            # a value can be a credential word with a value of its own; the rest of a judged value is none
+            if m.end() < judged:
+                continue
+            run = VALUE.match(text, m.end())
+            judged, value = run.end(), run[0].rstrip("\"'.,;:)")
+            start, end = m.end(), m.end() + len(value)
             mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value)) and "://" not in value
             if mixed and (cost := guess_cost(value)) >= LEAST_GUESSES and not any(a < end and start < b for a, b in base):
                 found.append(("guess", start, end, cost))
