@@ -2,7 +2,7 @@
 
 All pages of a host are merged into one tree of element paths. A branch whose content hardly varies
 from page to page, while the pages themselves do, carries site furniture and is removed from every
-page. Branches whose element or name states their use (menus, adverts, comments and so on) count as
+page, but never from a declared article. Branches whose element or name states their use (menus, adverts, comments and so on) count as
 unimportant from the start, and a declared article as the place of the main text.
 """
 
@@ -137,18 +137,24 @@ class Page(HTMLParser):
 
 
 def branches(page: Page) -> dict[str, str]:
-    """The content of each branch of a page that no element or name marks; '' is the whole page."""
+    """The content of each branch of a page that no element or name marks; '' is all of them."""
     found: dict[str, list[str]] = {"": []}
     for (chain, noise, _), text in page.blocks:
-        found[""].append(text)
-        for path in () if noise else dict.fromkeys(chain):
+        for path in () if noise else dict.fromkeys(("", *chain)):
             found.setdefault(path, []).append(text)
     return {path: "\n".join(texts) for path, texts in found.items()}
 
 
 def main_blocks(page: Page) -> list[tuple[tuple[str, ...], str]]:
-    """Blocks that may be main text, with their branches: those of the article, where the page declares one."""
-    return [(chain, text) for (chain, noise, inside), text in page.blocks if not noise and (inside or not page.article)]
+    """Blocks that may be main text, with the branches that may be furniture.
+
+    Where the page declares an article, these are its blocks, and none of their branches is furniture.
+    """
+    return [(() if inside else chain, text) for (chain, noise, inside), text in page.blocks if not noise and (inside or not page.article)]
+
+
+def digest(text: str) -> bytes:
+    return blake2b(text.encode(), digest_size=12).digest()
 
 
 BLOCKS = pa.list_(pa.struct([("paths", pa.list_(pa.string())), ("text", pa.string())]))
@@ -162,21 +168,24 @@ def parse_pages(kept: list[str]) -> Callable:
         for batch in sliced(batches, "_html"):
             pages = [Page(html or "") for html in batch.column("_html").to_pylist()]
             blocks = [[{"paths": chain, "text": text} for chain, text in main_blocks(p)] for p in pages]
-            digests = [[{"path": path, "content": blake2b(c.encode(), digest_size=12).digest()} for path, c in branches(p).items()] for p in pages]
-            made = {"_blocks": pa.array(blocks, BLOCKS), "_branches": pa.array(digests, BRANCHES)}
+            digests = [[{"path": path, "content": digest(c)} for path, c in branches(p).items()] for p in pages]
+            articles = [digest("\n".join(b["text"] for b in own)) for own in blocks]
+            made = {"_blocks": pa.array(blocks, BLOCKS), "_branches": pa.array(digests, BRANCHES), "_article": pa.array(articles, pa.binary())}
             yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in kept} | made)
 
     return run
 
 
 def site_furniture(pages: DataFrame) -> DataFrame:
-    """(_site, _paths): the unimportant branches of each host; ``pages`` has _host and _branches.
+    """(_site, _paths): the unimportant branches of each host; ``pages`` has _host, _branches and _article.
 
-    A branch's importance is the entropy of its content over the pages that have it, as a part of the
-    most it could be, compared with the same figure for whole pages. Contents are counted before they
+    A branch's importance is the entropy of its content over the distinct articles that have it, as a
+    part of the most it could be, compared with the same figure for whole pages. Copies of an article
+    count once, or a host full of them would make its main text look like furniture. Contents are counted before they
     are gathered by branch, so a host with very many pages is no burden.
     """
-    counts = pages.select("_host", F.inline("_branches")).groupBy("_host", "path", "content").count()
+    seen = pages.select("_host", "_article", F.inline("_branches")).distinct()
+    counts = seen.groupBy("_host", "path", "content").count()
     total = F.sum("count")
     entropy = F.ln(total) - F.sum(F.col("count") * F.ln("count")) / total
     variety = counts.groupBy("_host", "path").agg(total.alias("pages"), (entropy / F.ln(F.greatest(total, F.lit(2)))).alias("variety"))
@@ -197,10 +206,10 @@ def extract_text(spark: SparkSession, pages: DataFrame, url: str = "url", html:
     scratch = Scratch(spark, "page-text")
     rows = pages.select(*kept, host_of(F.col(url)).alias("_host"), F.col(html).alias("_html"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_html")
-    made = "_blocks array<struct<paths: array<string>, text: string>>, _branches array<struct<path: string, content: binary>>"
+    made = "_blocks array<struct<paths: array<string>, text: string>>, _branches array<struct<path: string, content: binary>>, _article binary"
     parsed = scratch.keep(rows.mapInArrow(parse_pages([*kept, "_host"]), f"{schema}, {made}"))
     furniture = scratch.keep(site_furniture(parsed))
-    joined = parsed.drop("_branches").join(furniture, F.col("_host") == F.col("_site"), "left")
+    joined = parsed.drop("_branches", "_article").join(furniture, F.col("_host") == F.col("_site"), "left")
     important = F.filter("_blocks", lambda b: ~F.coalesce(F.arrays_overlap(b.paths, "_paths"), F.lit(False)))
     return joined.select(*kept, F.array_join(F.transform(important, lambda b: b.text), "\n").alias("text"))
 

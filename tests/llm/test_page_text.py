@@ -47,3 +47,11 @@ def test_furniture_is_learned_from_the_site(spark):
     assert all(texts[20 + i] == "Always the same" for i in range(6))
     assert texts[40] == texts[41] == "" and len(texts[None]) == 400001
     assert extract_text(spark, pages.limit(0)).count() == 0
+
+
+def test_copies_and_common_headings_stay_in_declared_articles(spark):
+    page = "<nav>Menu {0}</nav><article><h2>Ingredients</h2><p>{1}</p></article><div class=ad>Buy {0}</div>"
+    stories = ["Copied"] * 90 + [f"Story {i}" for i in range(10)]
+    rows = [(i, f"http://a.com/{i}", page.format(i, story)) for i, story in enumerate(stories)]
+    got = {r.page_id: r.text for r in extract_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Ingredients\n{story}" for i, story in enumerate(stories)}
