@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs provably reject few good documents in each stratum.
 
-Each rule measures one kind of junk. On labelled good documents, the lowest cutoff is chosen whose
-rate of false rejections is bounded by an exact binomial test. The tests' level is shared by all
-rules, cutoffs and strata, and the allowed rate by all rules, so the guarantee holds for all of
-them together. A rule that can't be proven safe in a stratum is not used there.
+Each rule measures one kind of junk. Sets of cutoffs for all rules together are tried on labelled good
+documents from lenient to strict, and the last one is chosen before an exact binomial test first fails
+to bound the rate of false rejections. As the order is fixed beforehand, each test may use a stratum's
+whole level. A stratum where no set can be proven safe uses none.
 """
 
 from __future__ import annotations
@@ -22,6 +22,16 @@ WINDOW = 5
 # Rules (larger is worse) and the cutoffs that are tried for each of them.
 RULES = ("symbol_share", "shout_share", "upper_share", "duplicate_line_share", "repeat_share", "same_word_share")
 CUTOFFS = (0.02, 0.05, 0.08, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8)
+# The sets in the order of their tests: cutoffs of the first three rules, on characters, and of the
+# others, on repeats. Good texts repeat themselves more than they use symbols.
+LENIENT, USUAL, FIRM = CUTOFFS[:3:-1], CUTOFFS[3], CUTOFFS[4]
+SETS = (
+    *((c, CUTOFFS[-1]) for c in (*LENIENT, USUAL)),
+    *((USUAL, c) for c in LENIENT[1:]),
+    *((c, FIRM) for c in CUTOFFS[2:0:-1]),
+    *((CUTOFFS[1], c) for c in CUTOFFS[3:0:-1]),
+    (CUTOFFS[0], CUTOFFS[1]), (CUTOFFS[0], CUTOFFS[0]),
+)
 FALSE_REJECTIONS = 0.06
 ERROR_LEVEL = 0.05
 
@@ -107,23 +117,20 @@ def binomial_tail(hits: Column, trials: Column, rate: float) -> Column:
 
 
 def safe_cutoffs(good: DataFrame, rate: float = FALSE_REJECTIONS, level: float = ERROR_LEVEL) -> DataFrame:
-    """(stratum, cutoffs): the lowest proven cutoff of each rule, null where there is none.
+    """(stratum, cutoffs): the strictest proven set; strata without one are left out.
 
     ``good`` holds the stratum and measures of labelled good documents. With probability
     ``1 - level``, no stratum loses more than ``rate`` of its good documents to the rules.
     """
-    counts = good.groupBy("stratum").agg(
-        F.count("*").alias("n"),
-        *[F.count_if(F.col(f"measures.{r}") > c).alias(f"{r}_{k}") for r in RULES for k, c in enumerate(CUTOFFS)],
-    )
-    share = level / (len(RULES) * len(CUTOFFS) * max(1, counts.count()))
-    tried = F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"{r}_{k}").alias("lost")) for r in RULES for k, c in enumerate(CUTOFFS)
-    ])
-    tried = counts.select("stratum", "n", F.inline(tried))
-    safe = tried.where(binomial_tail(F.col("lost"), F.col("n"), rate / len(RULES)) <= share)
-    chosen = [F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(r) for r in RULES]
-    return safe.groupBy("stratum").agg(*chosen).select("stratum", F.struct(*RULES).alias("cutoffs"))
+    sets = [dict(zip(RULES, (characters,) * 3 + (repeats,) * 3, strict=True)) for characters, repeats in SETS]
+    lost = [F.count_if(reduce(or_, [F.col(f"measures.{r}") > c for r, c in cutoffs.items()])) for cutoffs in sets]
+    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*lost).alias("lost"))
+    share = level / max(1, counts.count())
+    tried = counts.select("stratum", "n", F.posexplode("lost").alias("step", "lost"))
+    failed = ~(binomial_tail(F.col("lost"), F.col("n"), rate) <= share)
+    passed = tried.groupBy("stratum").agg(F.coalesce(F.min(F.when(failed, F.col("step"))), F.lit(len(sets))).alias("passed"))
+    table = F.array(*[F.struct(*[F.lit(c).alias(r) for r, c in cutoffs.items()]) for cutoffs in sets])
+    return passed.where("passed > 0").select("stratum", F.get(table, F.col("passed") - 1).alias("cutoffs"))
 
 
 def base_failed() -> Column:

@@ -58,3 +58,12 @@ def test_cutoffs_spare_good_texts_and_reject_junk(spark):
     assert without.where("kept").count() == 9041
     assert judge_quality(measured.limit(0), cutoffs).count() == 0
     measured.unpersist()
+
+
+def test_small_strata_have_cutoffs(spark):
+    text = lambda i, sign: " ".join(f"word{sign}{i * k}" for k in range(1, 30))
+    rows = [(i, text(i + 1, ""), f"l{i % 4}") for i in range(4 * 71)] + [(1000 + i, text(i + 1, "|*|"), f"l{i}") for i in range(4)]
+    measured = with_text_measures(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i, *_ in rows], "doc_id long, quality int")
+    got = {r.doc_id: r.kept for r in judge_quality(measured, learn_cutoffs(measured, labels)).collect()}
+    assert got == {i: i < 1000 for i, *_ in rows}
