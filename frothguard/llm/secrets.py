@@ -1,8 +1,9 @@
 """Secrets in texts: keys of known form, and values beside credential words that are costly to guess.
 
 The cost of a value is the least number of guesses over all ways to cut it into words, dates,
-repeats, keyboard walks and runs that only brute force finds. Ordinary words and placeholders beside
-a credential word are cheap and stay; random values are not.
+repeats, keyboard walks and runs that only brute force finds. Words are ranked by how often the documents
+use them. So ordinary words and placeholders beside a credential word are cheap and stay; random values
+are not.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,8 @@ CONTEXT = re.compile(
 VALUE = re.compile(r"[!-~]+")
 KINDS = ("assign", "access", "hex", "guess")
 LEAST_GUESSES = 10.0  # as a power of ten
+MOST_WORDS = 100_000  # of the documents' words, the most frequent are ranked; rarer ones cost brute force
+LONGEST_WORD = 24
 LONGEST_UNIT = 8  # characters that a repeat repeats
 # Guesses for a keyboard walk (its first key and length) and for how often a unit repeats.
 WALK, REPEAT = 2.7, 1.0
@@ -39,7 +43,8 @@ WALK, REPEAT = 2.7, 1.0
 COMMON_WORDS = """password 123456 qwerty admin welcome letmein login master dragon monkey shadow sunshine princess football
 baseball superman batman michael jordan charlie secret hello freedom whatever trustno1 starwars summer winter spring autumn
 test user guest root default changeme example sample token key value none null true false your my the pass word my own here
-enter reset forgot required access private public data server database system service account email name""".split()
+enter reset forgot required access private public data server database system service account email name
+credentials credential passphrase passcode bearer https:// http:// www. .com .org .net .html""".split()
 RANKS = {word: rank for rank, word in reversed(list(enumerate(COMMON_WORDS, 1)))}
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 LOOKALIKES = str.maketrans("4@831!0$57", "aabeiiosst")
@@ -47,14 +52,14 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0?[1-9]|1[0-2])(?:[-/._]?(?:0?[1-9
 STEPS = {(row[i], row[i + d]) for row in KEY_ROWS for d in (1, -1) for i in range(len(row)) if 0 <= i + d < len(row)}
 
 
-def pieces(value: str) -> Iterator[tuple[int, int, float]]:
+def pieces(value: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, float]]:
     """Words and dates in a value: start, end and the logarithm (base 10) of their guesses."""
     low = value.lower()
     plain = low.translate(LOOKALIKES)
     for i in range(len(value)):
-        for j in range(i + 3, min(len(value), i + 12) + 1):
+        for j in range(i + 3, min(len(value), i + LONGEST_WORD) + 1):
             for form, extra in ((low, 0.0), (plain, 0.5)):
-                if rank := RANKS.get(form[i:j]):
+                if rank := ranks.get(form[i:j]):
                     yield i, j, math.log10(rank) + extra + (0.3 if value[i:j] != low[i:j] else 0.0)
                     break
         if found := DATE.match(value, i):
@@ -67,14 +72,14 @@ def alphabet(run: str) -> int:
     return sum(size for belongs, size in kinds if any(map(belongs, run))) or 26
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
     """Logarithm (base 10) of the fewest guesses over all segmentations of the whole ``value``.
 
     Walks and repeats of any length grow by one step or unit at a time, so the work is linear.
     """
     size, each = len(value), math.log10(alphabet(value))
     by_end: dict[int, list] = {}
-    for start, end, guesses in pieces(value):
+    for start, end, guesses in pieces(value, ranks):
         by_end.setdefault(end, []).append((start, guesses))
     cost = [0.0] * (size + 1)
     low, steps, walk = value.lower(), 1, math.inf
@@ -95,14 +100,14 @@ def guess_cost(value: str) -> float:
     return cost[-1]
 
 
-def secrets_in(text: str) -> list[tuple[str, int, int, float]]:
+def secrets_in(text: str, ranks: dict[str, int] = RANKS) -> list[tuple[str, int, int, float]]:
     """Every secret as (kind, start, end, cost), by start and then kind; base kinds may overlap."""
     low, found = text.lower(), []
     if any(word in low for word in ("passw", "secret", "token", "api")):
-        found = [("assign", *m.span(), guess_cost(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found = [("assign", *m.span(), guess_cost(m[2], ranks)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
-        found += [("access", *m.span(), guess_cost(m[0][4:])) for m in ACCESS.finditer(text)]
-    found += [("hex", *m.span(), guess_cost(m[0])) for m in HEX.finditer(text)]
+        found += [("access", *m.span(), guess_cost(m[0][4:], ranks)) for m in ACCESS.finditer(text)]
+    found += [("hex", *m.span(), guess_cost(m[0], ranks)) for m in HEX.finditer(text)]
     if any(word in low for word in ("pass", "pwd", "secret", "token", "api", "credential", "bearer", "private")):
         base = sorted((start, end) for _, start, end, _ in found)
         judged = 0
@@ -113,8 +118,7 @@ def secrets_in(text: str) -> list[tuple[str, int, int, float]]:
             run = VALUE.match(text, m.end())
             judged, value = run.end(), run[0].rstrip("\"'.,;:)")
             start, end = m.end(), m.end() + len(value)
-            mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value)) and "://" not in value
-            if mixed and (cost := guess_cost(value)) >= LEAST_GUESSES and not any(a < end and start < b for a, b in base):
+            if (cost := guess_cost(value, ranks)) >= LEAST_GUESSES and not any(a < end and start < b for a, b in base):
                 found.append(("guess", start, end, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -124,12 +128,24 @@ SPANS = T.ArrayType(T.StructType([
 ]))
 
 
-def scan(kept: list[str], redact: str | None) -> Callable:
+def word_ranks(documents: DataFrame, text: str) -> dict[str, int]:
+    """Ranks of the common words and, after them, of the words that the documents use most.
+
+    Values beside credential words aren't counted, so a secret that is often copied stays costly.
+    Words are runs of plain letters, as values end at other letters too.
+    """
+    prose = F.regexp_replace(text, f"(?i)(?:{CONTEXT.pattern})+[!-~]+", " ")
+    words = documents.select(F.explode(F.regexp_extract_all(F.lower(prose), F.lit("[a-z]{3,}+"), F.lit(0))).alias("word"))
+    often = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count().orderBy(F.desc("count"), "word").limit(MOST_WORDS)
+    return {row.word: rank for rank, row in enumerate(often.collect(), len(RANKS) + 1)} | RANKS
+
+
+def scan(kept: list[str], redact: str | None, ranks: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("kind", "start", "end", "cost")
         for batch in sliced(batches, "_text"):
             texts = batch.column("_text").to_pylist()
-            found = [secrets_in(t) if t else [] for t in texts]
+            found = [secrets_in(t, ranks.value) if t else [] for t in texts]
             columns = {c: batch.column(c) for c in kept}
             if redact is not None:
                 columns["_text"] = pa.array([without(t, s, redact) for t, s in zip(texts, found, strict=True)], pa.string())
@@ -160,7 +176,8 @@ def find_secrets(documents: DataFrame, text: str = "text", redact: str | None =
     kept = [c for c in documents.columns if c not in ("secrets", text if redact is not None else None)]
     rows = documents.select(*kept, F.col(text).alias("_text"))
     fields = [f for f in rows.schema.fields if f.name != "_text" or redact is not None]
-    found = rows.mapInArrow(scan(kept, redact), T.StructType([*fields, T.StructField("secrets", SPANS)]))
+    ranks = documents.sparkSession.sparkContext.broadcast(word_ranks(documents, text))
+    found = rows.mapInArrow(scan(kept, redact, ranks), T.StructType([*fields, T.StructField("secrets", SPANS)]))
     return found.withColumnRenamed("_text", text) if redact is not None else found
 
 
