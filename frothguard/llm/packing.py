@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from frothguard.llm.storage import sliced
 from frothguard.llm.tokens import ByteTokenizer
 
-POOL = 128  # examples that wait in a task to be placed
+POOL = 128  # examples that wait in a task to be placed, at least
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -36,7 +36,10 @@ class Limits:
 
 
 class Packer:
-    """Places examples in sequences; holds at most ``POOL`` waiting ones and one open sequence.
+    """Places examples in sequences; holds some waiting ones and one open sequence.
+
+    More examples wait than a sequence has segments, so before the input ends a sequence is closed
+    only when its tokens, segments or loss-bearing tokens are used up.
 
     With ``cut``, whole sequences are cut from long examples and the last one that fits nothing more
     takes a part of an example. What remains in the end is split at powers of two, lengths that
@@ -47,7 +50,8 @@ class Packer:
         self.limits = limits
         self.most = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=float)
         self.waiting: list[tuple] = []
-        self.weights = np.zeros((POOL + 1, 3))
+        self.pool = max(POOL, 2 * limits.segments)
+        self.weights = np.zeros((self.pool + 1, 3))
         self.next_sequence = first_sequence
         self.placed: list[tuple] = []
 
@@ -65,7 +69,7 @@ class Packer:
             raise ValueError(f"an example of {weight[0]} tokens exceeds the limits and may not be cut")
         self.weights[len(self.waiting)] = weight
         self.waiting.append((key, ids, loss, start, len(ids) - start))
-        if len(self.waiting) > POOL:
+        if len(self.waiting) > self.pool:
             self.fill()
 
     def fill(self) -> None:
@@ -100,7 +104,8 @@ class Packer:
 
     def finish(self) -> None:
         while self.waiting:
-            if self.limits.cut and len(self.waiting) <= self.limits.segments and self.weights[: len(self.waiting), 0].sum() < self.limits.tokens:
+            total = self.weights[: len(self.waiting)].sum(axis=0)
+            if self.limits.cut and total[0] < self.limits.tokens and (total <= self.most).all():
                 self.split_rest()
             else:
                 self.fill()
@@ -126,7 +131,7 @@ class Packer:
         return placed
 
 
-def pack_task(key: str, text: str, vocabulary: str, end_id: int, limits: Limits, kind: pa.DataType) -> Callable:
+def pack_task(key: str, text: str, prompt: str | None, vocabulary: str, end_id: int, limits: Limits, kind: pa.DataType) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteTokenizer.shared(vocabulary)
         packer = Packer(limits, TaskContext.get().partitionId() << 36)
@@ -139,9 +144,12 @@ def pack_task(key: str, text: str, vocabulary: str, end_id: int, limits: Limits,
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
 
         for batch in sliced(batches, text):
-            for name, value in zip(batch.column(key).to_pylist(), batch.column(text).to_pylist(), strict=True):
+            prompts = batch.column("_prompt").to_pylist() if prompt else [0] * batch.num_rows
+            for name, value, silent in zip(batch.column(key).to_pylist(), batch.column(text).to_pylist(), prompts, strict=True):
                 ids = np.frombuffer(tokenizer.encode(value or "") + end, dtype="<u4")
-                packer.add(name, ids, np.ones(len(ids), dtype=np.int64))
+                loss = np.ones(len(ids), dtype=np.int64)
+                loss[: max(0, silent or 0)] = 0
+                packer.add(name, ids, loss)
             yield out()
         packer.finish()
         yield out()
@@ -150,18 +158,20 @@ def pack_task(key: str, text: str, vocabulary: str, end_id: int, limits: Limits,
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", end_id: int = 0, limits: Limits = Limits()
+    documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", end_id: int = 0, limits: Limits = Limits(),
+    prompt: str | None = None,
 ) -> DataFrame:
     """One row per piece: its document, place there, ids (little-endian 32-bit), sequence and offset.
 
-    A document's ids are those of its text and ``end_id``; all of them bear loss. Each id is in
+    A document's ids are those of its text and ``end_id``. All of them bear loss, but for as many at the start
+    as the column ``prompt`` says, where one is named. Each id is in
     exactly one piece, and a sequence's pieces follow one another without a gap. Null and empty
     texts are the end id alone; repeated rows are packed as often as they occur; other columns are
     not read. Each task packs its own rows, so at most one sequence a task is short.
     """
-    rows = documents.select(key, text)
+    rows = documents.select(key, text, *([F.col(prompt).cast("long").alias("_prompt")] if prompt else []))
     field = rows.schema[key]
-    task = pack_task(key, text, vocabulary, end_id, limits, to_arrow_type(field.dataType))
+    task = pack_task(key, text, prompt, vocabulary, end_id, limits, to_arrow_type(field.dataType))
     return rows.mapInArrow(task, f"`{key}` {field.dataType.simpleString()}, {PIECES}")
 
 

@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -74,3 +74,18 @@ def test_all_limits_hold_for_whole_examples():
     assert len(sequences) < 1.1 * least
     with pytest.raises(ValueError):
         packer.add(0, np.zeros(101, "<u4"), np.zeros(101, int))
+
+
+def test_short_examples_fill_all_segments():
+    packer = Packer(Limits(), 0)
+    for i in range(2000):
+        packer.add(i, np.zeros(1, "<u4"), np.ones(1, int))
+    sizes = Counter(p[5] for p in packer.take())
+    assert sizes and set(sizes.values()) == {256}
+
+
+def test_prompts_leave_room_for_loss(spark):
+    rows = spark.createDataFrame([(i, "a b c d e f g h i", 8) for i in range(100)], "doc_id long, text string, asked int").coalesce(1)
+    limits = Limits(tokens=100, loss_tokens=20, cut=False)
+    count = lambda **more: len({p.sequence_id for p in pack_documents(rows, default_vocabulary(), limits=limits, **more).collect()})
+    assert (count(), count(prompt="asked")) == (50, 10)
