@@ -141,7 +141,10 @@ def scan_lists(percent: int, every: bool) -> Callable:
                     best[side, one[nearer]] = far[nearer]
                     partner[side, one[nearer]] = other[nearer]
             if not every:
-                found = [np.stack([ids[np.flatnonzero(p >= 0)], ids[p[p >= 0]]]) for p in partner]
+                held = [np.flatnonzero(p >= 0) for p in partner]
+                ends = [np.concatenate([ids[h] for h in held]), np.concatenate([ids[p[h]] for p, h in zip(partner, held, strict=True)])]
+                yield pa.RecordBatch.from_pydict({"a": ends[0], "b": ends[1], "far": np.concatenate([f[h] for f, h in zip(best, held, strict=True)])})
+                continue
             pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
             pairs = np.unique(np.sort(pairs, axis=0), axis=1)
             yield pa.RecordBatch.from_pydict({"a": pairs[0], "b": pairs[1]})
@@ -228,6 +231,18 @@ def small_set_boundary(keys: DataFrame, percent: int) -> int:
     return best
 
 
+def nearest_partners(pairs: DataFrame) -> DataFrame:
+    """Of ``pairs(a, b, far)``, each set's nearest partner with a smaller id and with a larger one."""
+    ends = F.array(F.struct(F.col("a").alias("one"), F.col("b").alias("other")), F.struct(F.col("b").alias("one"), F.col("a").alias("other")))
+    both = pairs.select("far", F.inline(ends))
+    nearest = F.struct("far", "other")
+    kept = both.groupBy("one").agg(
+        F.min(F.when(F.col("other") < F.col("one"), nearest)).alias("below"), F.min(F.when(F.col("other") > F.col("one"), nearest)).alias("above")
+    )
+    chosen = kept.select("one", F.explode(F.array("below.other", "above.other")).alias("other")).where("other IS NOT NULL")
+    return chosen.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+
+
 def similar_text_components(
     spark: SparkSession, documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80
 ) -> DataFrame:
@@ -274,7 +289,8 @@ def similar_text_components(
             .join(members, "set_id")
         )
         parts = dealt.repartition("key", "left", "right").sortWithinPartitions("key", "left", "right", "n_shingles", "set_id")
-        return parts.mapInArrow(scan_lists(percent, every), "a long, b long").distinct()
+        found = parts.mapInArrow(scan_lists(percent, every), "a long, b long" + ("" if every else ", far double"))
+        return found.distinct() if every else nearest_partners(found)
 
     def verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
         left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("left_set"))
