@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frothguard.llm.shingles import mix, utf8_buffers
+from frothguard.llm.shingles import utf8_buffers
 from frothguard.llm.storage import sliced
 
 BUCKETS = 1 << 16
@@ -126,23 +126,30 @@ def language_sets(data: np.ndarray, offsets: np.ndarray, model: LanguageModel) -
     return out
 
 
-def predict(columns: list[str], model: LanguageModel) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.names, UNKNOWN], dtype=object)
-        for batch in sliced(batches, "_text"):
-            share = language_sets(*utf8_buffers(batch.column("_text")), model)
-            share[~np.array(batch.column("_letters").to_pylist(), dtype=bool)] = 0
-            none = share.sum(axis=1) == 0
-            top = np.where(none, len(model.names), share.argmax(axis=1) if len(model.names) else 0)
-            parts = [[(names[k], float(row[k])) for k in np.argsort(-row, kind="stable") if row[k] > 0] for row in share]
-            kept = {c: batch.column(c) for c in columns}
-            yield pa.RecordBatch.from_pydict(kept | {
-                "lang_pred": pa.array(names[top], pa.string()),
-                "score": np.minimum(share.max(axis=1, initial=0), 1.0),
-                "lang_shares": pa.array(parts, pa.map_(pa.string(), pa.float64())),
-            })
+FOUND = "lang_pred string, score double, lang_shares map<string, double>"
 
-    return run
+
+def predictor(model: LanguageModel) -> Callable:
+    """A column function of a text and whether it has letters; only its result leaves the Python worker."""
+    names = np.array([*model.names, UNKNOWN], dtype=object)
+
+    @F.arrow_udf(FOUND)
+    def predict(texts: pa.Array, letters: pa.Array) -> pa.Array:
+        found = [np.zeros((0, len(model.names)))]
+        for part in sliced(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+            found.append(language_sets(*utf8_buffers(part.column("text")), model))
+        share = np.concatenate(found)
+        share[~np.array(letters.to_pylist(), dtype=bool)] = 0
+        none = share.sum(axis=1) == 0
+        top = np.where(none, len(model.names), share.argmax(axis=1) if len(model.names) else 0)
+        parts = [[(names[k], float(row[k])) for k in np.argsort(-row, kind="stable") if row[k] > 0] for row in share]
+        columns = [
+            pa.array(names[top], pa.string()), pa.array(np.minimum(share.max(axis=1, initial=0), 1.0)),
+            pa.array(parts, pa.map_(pa.string(), pa.float64())),
+        ]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score", "lang_shares"])
+
+    return predict
 
 
 def add_language_shares(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -152,13 +159,9 @@ def add_language_shares(documents: DataFrame, model: LanguageModel, text: str =
     and no shares. Equal shares go to the language that comes first in the alphabet. Columns that
     already have these names are replaced.
     """
-    made = ("lang_pred", "score", "lang_shares", "_text", "_letters")
-    kept = [c for c in documents.columns if c not in made]
-    rows = documents.select(
-        *kept, F.col(text).alias("_text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_letters")
-    )
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in kept)
-    return rows.mapInArrow(predict(kept, model), f"{schema}, lang_pred string, score double, lang_shares map<string, double>")
+    made = ("lang_pred", "score", "lang_shares")
+    found = predictor(model)(F.col(text), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    return documents.select(*[F.col(c) for c in documents.columns if c not in made], *[found[c].alias(c) for c in made])
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -175,6 +178,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language or without one that makes up half of the text."""
+    """Drop documents without a recognisable language or without one that makes up half of the text.
+
+    Null and empty texts are dropped, repeated rows are kept or dropped alike. Where no document names
+    its language there is nothing to learn from, and all are kept.
+    """
     model = learn_languages(docs)
+    if not model.names:
+        return docs
     return add_language_shares(docs, model).where("lang_pred <> 'und' AND score >= 0.5").select(docs.columns)

@@ -2,7 +2,9 @@
 
 import random
 
-from frothguard.llm.languages import add_language_shares, learn_languages
+from pyspark.sql import functions as F
+
+from frothguard.llm.languages import add_language_shares, keep_known_languages, learn_languages
 
 SYLLABLES = {"aa": ["the", "ing", "ou", "sh"], "bb": ["ein", "sch", "ü", "tz"], "cc": ["eau", "é", "que", "oi"]}
 
@@ -28,3 +30,14 @@ def test_accuracy_mixtures_and_odd_rows(spark):
     assert add_language_shares(table.limit(0), model).count() == 0
     empty = learn_languages(train.limit(0))
     assert {r.lang_pred for r in add_language_shares(table, empty).collect()} == {"und"}
+
+
+def test_stage_keeps_clean_texts_and_all_without_any_language(spark):
+    english, german = "the cat sat on the mat with another cat", "der Hund und die Katze sind im Haus"
+    rows = [(1, english, "en"), (1, english, "en"), (2, german, "de"), (3, None, "en"), (4, "", None), (None, german, None), (5, "12 34 !", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 1, 2, None]
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert keep_known_languages(spark, unnamed, "").count() == len(rows)
