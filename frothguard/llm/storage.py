@@ -28,7 +28,7 @@ class Scratch:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of ``column``; a longer text comes alone."""
     for batch in batches:
         step = max(1, int(batch.num_rows * most / max(1, batch.column(column).nbytes)))
