@@ -9,7 +9,6 @@ small however large the plant is.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,14 +20,14 @@ from frothguard.operators import models as md
 from frothguard.operators import preprocess as pp
 from frothguard.operators import sampling as sp
 from frothguard.operators.metrics import confusion, macro_from_counts
-from frothguard.operators.rollup import modelling_table
 from frothguard.plans import audit as audit_jobs
-from frothguard.plans import experiments, profile, study
+from frothguard.plans import dataset, experiments, profile, study
 from frothguard.plans.models import labelled, score_with
 from frothguard.plans.preparation import SEGMENT_FEATURE, apply_segment_policy, fit_segment_policy, watched_features
-from frothguard.session import fresh_dir, work_root
+from frothguard.session import fresh_dir
 from frothguard.sources.sinks import write_csv, write_json_record, write_parquet
-from frothguard.sources.tables import read_raw_readings, read_table
+from frothguard.sources.store import TableStore
+from frothguard.sources.tables import read_table
 
 KEYS = ["circuit_id", "date"]
 
@@ -130,29 +129,38 @@ def refinement_ablation(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     return out.select("variant", "split", "rows", "accuracy", "precision_macro", "recall_macro", "f1_macro")
 
 
+def holdout_with_features(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The holdout metrics with the model's five weightiest features, from the importances written beside it."""
+    metrics = study.holdout_baseline(spark, data_dir, folder)
+    weights = spark.read.option("header", True).csv(f"{folder}/feature_importance").select("feature", F.col("importance").cast("double"))
+    top = [r.feature for r in weights.orderBy(F.desc("importance"), "feature").limit(5).collect()]
+    return metrics.withColumn("top_features", F.lit(", ".join(top)))
+
+
 def study_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record: baseline test F1, best CV setting and PR-AUC, best variant and F1,
-    top five features of the baseline model, suspect counts."""
+    top five features of the baseline model, suspect counts.
+
+    Holdout and ablation are taken from the input's store where a study has finished them.
+    """
+    store = TableStore.of_input(spark, data_dir)
     summary = experiments.experiment_summary(spark, data_dir)
     best_cv = experiments.ranked_experiments(summary).filter(F.col("rank") == 1).select(
         F.col("experiment").alias("best_experiment"), F.col("pr_auc_mean").alias("best_pr_auc"))
-    holdout = study.holdout_baseline(spark, data_dir).filter(F.col("split") == "Test").select(
-        F.col("f1_macro").alias("baseline_test_f1"))
-    ablation = refinement_ablation(spark, data_dir).filter(F.col("split") == "Test")
+    files = f"{store.folder}/holdout_files-{uuid.uuid4().hex[:12]}"
+    holdout = store.keep("holdout_with_features", lambda: holdout_with_features(spark, data_dir, files)).filter(F.col("split") == "Test")
+    ablation = store.keep("refinement_ablation", lambda: refinement_ablation(spark, data_dir)).filter(F.col("split") == "Test")
     best_variant = ablation.orderBy(F.col("f1_macro").desc(), "variant").limit(1).select(
         F.col("variant").alias("best_variant"), F.col("f1_macro").alias("best_variant_test_f1"))
-    m = modelling_table(read_raw_readings(spark, data_dir)).persist()
-    _, model = study.holdout_model(m)
-    top = sorted(md.feature_importance(model, FEATURES), key=lambda t: (-t[1], t[0]))[:5]
-    features = spark.createDataFrame([(", ".join(f for f, _ in top),)], "top_features string")
     counts = audit_jobs.review_counts(spark, data_dir).select(
         F.col("candidates").alias("review_candidates"), F.col("flagged").alias("flagged_hours"),
         F.col("label_delay").alias("suspected_label_delays"), F.col("sensor_anomaly").alias("suspected_sensor_faults"))
-    return holdout.crossJoin(best_cv).crossJoin(best_variant).crossJoin(features).crossJoin(counts)
+    baseline = holdout.select(F.col("f1_macro").alias("baseline_test_f1"))
+    return baseline.crossJoin(best_cv).crossJoin(best_variant).crossJoin(holdout.select("top_features")).crossJoin(counts)
 
 
 STAGES = [
-    ("build_modelling_table", lambda s, d: modelling_table(read_raw_readings(s, d))),
+    ("build_modelling_table", dataset.build_modelling_table),
     ("profile_modelling_table", profile.profile_modelling_table),
     ("cross_validate_experiments", study.cross_validate_experiments),
     ("experiment_summary", experiments.experiment_summary),
@@ -165,34 +173,13 @@ STAGES = [
 ]
 
 
-def input_state(spark: SparkSession, data_dir: str) -> str:
-    """A short name for the files of a folder: it changes with any file's name, size or time."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
-    found = []
-    while files.hasNext():
-        file = files.next()
-        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
-
-
 def study_run(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """All stages in dependency order; each persists its output before the next runs.
 
     The run folder is named after the state of the input files, so a rerun after a stop finds the
-    stages that finished and runs only the rest, while changed input gives a new run. Each attempt
-    at a stage writes to a folder of its own; one that was stopped is left as it is.
+    stages that finished and runs only the rest, while changed input gives a new run. Finished fits of a
+    stopped cross-validation are found again too.
     """
-    run = f"{(run_dir or work_root(spark)).rstrip('/')}/study-{input_state(spark, data_dir)}"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    files = path(run).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    sizes = []
-    for position, (name, job) in enumerate(STAGES, start=1):
-        finished = files.globStatus(path(f"{run}/{name}-*/_SUCCESS"))
-        if finished:
-            target = finished[0].getPath().getParent().toString()
-        else:
-            target = f"{run}/{name}-{uuid.uuid4().hex[:12]}"
-            job(spark, data_dir).write.parquet(target)
-        sizes.append((name, position, spark.read.parquet(target).count()))
+    store = TableStore.of_input(spark, data_dir, run_dir)
+    sizes = [(name, position, store.keep(name, lambda: job(spark, data_dir)).count()) for position, (name, job) in enumerate(STAGES, start=1)]
     return spark.createDataFrame(sizes, "stage string, position int, output_rows long")

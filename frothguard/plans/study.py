@@ -10,8 +10,13 @@ from the rows a model is trained on.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from threading import RLock
+from typing import Any
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -29,10 +34,12 @@ from frothguard.plans.experiments import fold_metrics, pooled_thresholds, ranked
 from frothguard.plans.models import labelled, load_scoring_model, save_scoring_model, saved_origin, score_with
 from frothguard.session import fresh_dir
 from frothguard.sources.sinks import write_csv, write_parquet
+from frothguard.sources.store import TableStore
 from frothguard.sources.tables import read_raw_readings, read_risk_scores, read_table
 
 KEYS = ["circuit_id", "date"]
 PARALLEL_FITS = 8
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -55,31 +62,76 @@ def _sql_stage(exprs: list[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-def fit_setting(train: DataFrame, setting: Setting, size: md.ModelSize, features: list[str] = FEATURES, seed: int = 42):
+class TrainingFacts:
+    """What settings need to know about one set of training rows; each fact is computed once for all of them."""
+
+    def __init__(self, train: DataFrame, features: list[str] = FEATURES) -> None:
+        self.train, self.features = train.persist(), features
+        self.known, self.lock = {}, RLock()
+
+    def fact(self, name: str, make: Callable[[], Any]) -> Any:
+        with self.lock:
+            if name not in self.known:
+                self.known[name] = make()
+            return self.known[name]
+
+    @property
+    def counts(self) -> dict[int, int]:
+        return self.fact("counts", lambda: sp.class_counts(self.train))
+
+    @property
+    def medians(self) -> dict[str, float]:
+        return self.fact("medians", lambda: pp.fit_medians(self.train, self.features))
+
+    @property
+    def filled(self) -> DataFrame:
+        return self.fact("filled", lambda: pp.impute(self.train, self.medians, list(self.medians)).persist())
+
+    @property
+    def features_with_nulls(self) -> list[str]:
+        return self.fact("nulls", lambda: pp.fit_null_features(self.train, [f for f in self.features if f in self.medians]))
+
+    @property
+    def moments(self) -> dict[str, tuple[float | None, float | None]]:
+        return self.fact("moments", lambda: pp.fit_moments(self.filled, [f for f in self.features if f in self.medians]))
+
+    def bounds(self, clip: str) -> dict[str, tuple[float, float]]:
+        fit = pp.percentile_bounds if clip == "p01_p99" else pp.iqr_bounds
+        return self.fact(clip, lambda: fit(self.filled, [f for f in self.features if f in self.medians]))
+
+    def release(self) -> None:
+        self.train.unpersist()
+        if "filled" in self.known:
+            self.filled.unpersist()
+
+
+def fit_setting(
+    train: DataFrame | TrainingFacts, setting: Setting, size: md.ModelSize, features: list[str] = FEATURES, seed: int = 42
+):
     """Fit one setting on ``train``; returns (scoring model, or None for the prior; prior rate)."""
-    train = train.persist()
-    counts = sp.class_counts(train)
+    facts = train if isinstance(train, TrainingFacts) else TrainingFacts(train, features)
+    train, counts = facts.train, facts.counts
     if setting.model_family == "prior":
         n = sum(counts.values())
         return None, (counts.get(1, 0) / n if n else None)
-    medians = pp.fit_medians(train, features)
+    if len(counts) == 1:
+        return None, float(next(iter(counts)))
+    medians = facts.medians
     kept = [f for f in features if f in medians]
     stages = [md.fill_stage(medians, kept)]
     inputs = [f"__in_{f}" for f in kept]
     if setting.missing_indicator:
-        flagged = pp.fit_null_features(train, kept)
+        flagged = facts.features_with_nulls
         stages.append(_sql_stage([f"CAST(`{f}` IS NULL AS DOUBLE) AS `__miss_{f}`" for f in flagged] or ["1 AS `__no_flags`"]))
         inputs += [f"__miss_{f}" for f in flagged]
     if setting.clip in ("p01_p99", "iqr_1_5"):
-        filled = pp.impute(train, medians, kept)
-        bounds = pp.percentile_bounds(filled, kept) if setting.clip == "p01_p99" else pp.iqr_bounds(filled, kept)
+        bounds = facts.bounds(setting.clip)
         stages.append(_sql_stage([
             f"CASE WHEN `__in_{f}` < {lo!r} THEN {lo!r} WHEN `__in_{f}` > {hi!r} THEN {hi!r} ELSE `__in_{f}` END AS `__clip_{f}`"
             for f, (lo, hi) in bounds.items()]))
         inputs = [f"__clip_{i.removeprefix('__in_')}" if i.removeprefix("__in_") in bounds else i for i in inputs]
     if setting.model_family == "logistic":
-        filled = pp.impute(train, medians, kept)
-        moments = pp.fit_moments(filled, kept)
+        moments = facts.moments
         stages.append(_sql_stage([
             f"(`{src}` - {moments[f][0]!r}) / {(moments[f][1] or 1.0)!r} AS `__z_{f}`"
             for f in kept for src in [next(i for i in inputs if i.endswith(f"_{f}") and not i.startswith("__miss_"))]]))
@@ -90,7 +142,7 @@ def fit_setting(train: DataFrame, setting: Setting, size: md.ModelSize, features
     elif setting.sampling == "oversample":
         fit_rows = labelled(sp.oversample(train, seed).drop("copy"))
     elif setting.sampling == "smote":
-        filled = pp.impute(train, medians, kept).select(*KEYS, *kept, LABEL).persist()
+        filled = facts.filled.select(*KEYS, *kept, LABEL)
         synth = smote_rows(filled, kept, LABEL, seed=seed).select(*kept, LABEL)
         base = filled.select(*kept, LABEL)
         for f in features:
@@ -107,7 +159,9 @@ def fit_setting(train: DataFrame, setting: Setting, size: md.ModelSize, features
     if setting.model_family == "logistic":
         total = float(fit_rows.agg(F.sum("weight")).first()[0]) if weighted else float(sum(counts.values()))
         estimator = estimator.setRegParam(1.0 / total)
-    model = Pipeline(stages=stages + [estimator]).fit(fit_rows)
+    # boosting runs thousands of short jobs, so small sets stay in few partitions
+    parts = -(-max(sum(counts.values()), 1) // ROWS_PER_PARTITION)
+    model = Pipeline(stages=stages + [estimator]).fit(fit_rows.repartition(parts))
     return model, None
 
 
@@ -119,32 +173,44 @@ def score_setting(model, prior, rows: DataFrame) -> DataFrame:
 
 # Cross-validation --------------------------------------------------------------
 
-def cross_validated_scores(m: DataFrame, settings: list[Setting], size: md.ModelSize, k: int = 5, seed: int = 42) -> DataFrame:
-    folds = sp.stratified_kfold(m, k, seed).persist()
+def cross_validated_scores(
+    m: DataFrame, settings: list[Setting], size: md.ModelSize, store: TableStore, k: int = 5, seed: int = 42
+) -> DataFrame:
+    """Out-of-fold scores of every setting: (experiment, fold, keys, score, y).
 
-    def run(task):
-        setting, fold = task
-        train = folds.filter(F.col("fold") != fold).drop("fold")
-        valid = folds.filter(F.col("fold") == fold)
-        model, prior = fit_setting(train, setting, size, seed=seed)
-        return score_setting(model, prior, valid).select(
+    The folds and each fit's scores are kept in ``store``, so a run after a stop does only the missing fits.
+    """
+    run = f"{k}-{seed}"
+    folds = store.keep(f"folds-{run}", lambda: sp.stratified_kfold(m, k, seed))
+    facts = {fold: TrainingFacts(folds.filter(F.col("fold") != fold).drop("fold")) for fold in range(1, k + 1)}
+
+    def fit(setting: Setting, fold: int) -> DataFrame:
+        model, prior = fit_setting(facts[fold], setting, size, seed=seed)
+        return score_setting(model, prior, folds.filter(F.col("fold") == fold)).select(
             F.lit(setting.experiment).alias("experiment"), "fold", *KEYS, "score", F.col(LABEL).alias("y"))
 
-    tasks = [(s, f) for s in settings for f in range(1, k + 1)]
+    def kept(task: tuple[Setting, int]) -> DataFrame:
+        setting, fold = task
+        fitted = hashlib.sha1(repr((setting, size)).encode()).hexdigest()[:10]
+        return store.keep(f"scores-{setting.experiment}-{fitted}-{run}-{fold}", lambda: fit(setting, fold))
+
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        parts = list(pool.map(lambda t: write_parquet(run(t), fresh_dir(m.sparkSession, "oof")), tasks))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts = list(pool.map(kept, [(s, fold) for fold in facts for s in settings]))
+    for each in facts.values():
+        each.release()
+    return reduce(DataFrame.unionByName, parts)
 
 
-def cross_validate_experiments(spark: SparkSession, data_dir: str, size: md.ModelSize = md.FULL) -> DataFrame:
-    """Quick settings compared by stratified 5-fold CV; fold and pooled metrics of the OOF scores."""
-    m = modelling_table(read_raw_readings(spark, data_dir)).persist()
+def cross_validate_experiments(spark: SparkSession, data_dir: str, size: md.ModelSize = md.FULL, root: str | None = None) -> DataFrame:
+    """Quick settings compared by stratified 5-fold CV; fold and pooled metrics of the OOF scores.
+
+    Scores and metrics stay in the store of the input's present state.
+    """
+    store = TableStore.of_input(spark, data_dir, root)
+    m = store.keep("build_modelling_table", lambda: modelling_table(read_raw_readings(spark, data_dir)))
     settings = settings_of(read_table(spark, data_dir, "experiment_settings"))
-    oof = cross_validated_scores(m, settings, size)
-    return fold_metrics(oof)
+    oof = cross_validated_scores(m, settings, size, store)
+    return write_parquet(fold_metrics(oof), fresh_dir(spark, "fold_metrics"))
 
 
 # Holdout baseline and model round trip ---------------------------------------
