@@ -66,8 +66,13 @@ def apply_blocks(scored: DataFrame, blocks: DataFrame, groups: Sequence[str], na
         rates = np.repeat(fitted.column("positives").to_numpy() / fitted.column("rows").to_numpy(), 2)
         at = np.stack([fitted.column("low").to_numpy(), fitted.column("high").to_numpy()], axis=1).ravel()
         rows = rows.drop_columns(["_part"])
-        found = pa.array(np.interp(rows.column("score").to_numpy(), at, rates)) if len(at) else pa.nulls(rows.num_rows, pa.float64())
-        return rows.append_column(name, found)
+        if not len(at):
+            return rows.append_column(name, pa.nulls(rows.num_rows, pa.float64()))
+        scores = rows.column("score").to_numpy()
+        above = np.searchsorted(at, scores, side="right")
+        # rounding must not carry a rate past that of the next block
+        found = np.clip(np.interp(scores, at, rates), rates[np.maximum(above - 1, 0)], rates[np.minimum(above, len(at) - 1)])
+        return rows.append_column(name, pa.array(found))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in scored.schema)
     keys = [*groups, "_part"]

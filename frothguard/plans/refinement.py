@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from frothguard.operators import models as md
 from frothguard.operators import preprocess as pp
 from frothguard.operators import sampling as sp
 from frothguard.operators.metrics import confusion, macro_from_counts
+from frothguard.operators.rollup import modelling_table
 from frothguard.plans import audit as audit_jobs
 from frothguard.plans import dataset, experiments, profile, study
 from frothguard.plans.models import labelled, score_with
@@ -27,9 +29,16 @@ from frothguard.plans.preparation import SEGMENT_FEATURE, apply_segment_policy,
 from frothguard.session import fresh_dir
 from frothguard.sources.sinks import write_csv, write_json_record, write_parquet
 from frothguard.sources.store import TableStore
-from frothguard.sources.tables import read_table
+from frothguard.sources.tables import read_raw_readings, read_table
 
 KEYS = ["circuit_id", "date"]
+# Signals whose hourly mean or spread tells most about large errors.
+WATCHED = ["air_flow_c07__std", "level_c02__std", "air_flow_c03", "air_flow_c01", "level_c06", "silica_feed_pct", "iron_feed_pct"]
+
+
+VARIANT_METRICS = (
+    "variant string, split string, rows long, accuracy double, precision_macro double, recall_macro double, f1_macro double"
+)
 
 
 def rolling_columns(watched: list[str]) -> list[str]:
@@ -45,12 +54,23 @@ def with_rolling_features(m: DataFrame, watched: list[str]) -> DataFrame:
         cols[f"{c}__rolling6_median_lag1"] = F.percentile(F.col(c), F.lit(0.5)).over(w.rowsBetween(-6, -1))
         cols[f"{c}__delta_vs_rolling3_median"] = F.col(c) - r3
     out = m.withColumns(cols)
-    # gaps of the new columns take the next value, else the one before; both frames only grow
+    return fill_gaps(out, rolling_columns(watched))
+
+
+def fill_gaps(hours: DataFrame, columns: list[str]) -> DataFrame:
+    """Nulls take the circuit's next value, else the one before; both frames only grow."""
     running = (Window.unboundedPreceding, 0)
     backwards = Window.partitionBy("circuit_id").orderBy(F.col("date").desc()).rowsBetween(*running)
-    filled = rolling_columns(watched)
-    out = out.withColumns({c: F.last(c, ignorenulls=True).over(backwards) for c in filled})
-    return out.withColumns({c: F.last(c, ignorenulls=True).over(w.rowsBetween(*running)) for c in filled})
+    forwards = Window.partitionBy("circuit_id").orderBy("date").rowsBetween(*running)
+    out = hours.withColumns({c: F.last(c, ignorenulls=True).over(backwards) for c in columns})
+    return out.withColumns({c: F.last(c, ignorenulls=True).over(forwards) for c in columns})
+
+
+def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched features of every hour and how they compare with the circuit's recent past, without gaps."""
+    m = modelling_table(read_raw_readings(spark, data_dir))
+    out = fill_gaps(with_rolling_features(m, WATCHED), WATCHED)
+    return out.select(*KEYS, *WATCHED, *rolling_columns(WATCHED))
 
 
 def macro_rows(scored: DataFrame, pred: F.Column, split: str) -> DataFrame:
@@ -97,17 +117,18 @@ def variant_gaps(metrics: DataFrame) -> DataFrame:
     return both.withColumn("test_minus_train", F.col("Test") - F.col("Train"))
 
 
-def run_summary(table: DataFrame, gaps: DataFrame) -> DataFrame:
-    """One record: rows of each split, rows flagged for review, and the variant with the best Test score."""
+def run_summary(table: DataFrame, gaps: DataFrame, rolled: list[str]) -> DataFrame:
+    """One record: the variant with the best Test score, feature counts, rows flagged for review and of each split."""
+    best = gaps.agg(F.min_by("variant", F.struct(-F.col("Test"), "variant")).alias("best_variant"))
+    counts = {"base_feature_count": len(FEATURES), "rolling_feature_count": len(rolled), "feature_count_after_rolling": len(FEATURES) + len(rolled)}
     sizes = table.agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "test").alias("test_rows"),
-        F.count_if("expert_review_flag").alias("flagged_rows"))
-    best = gaps.orderBy(F.col("Test").desc(), "variant").limit(1)
-    return sizes.crossJoin(best.select(F.col("variant").alias("best_variant"), F.col("Test").alias("best_test_f1")))
+        F.count_if("expert_review_flag").alias("expert_review_flag_count"), *[F.lit(n).alias(c) for c, n in counts.items()],
+        F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "test").alias("test_rows"))
+    return best.crossJoin(sizes)
 
 
-def refinement_ablation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Holdout macro metrics of every refinement variant on one shared split."""
+def ablation_run(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Metrics of every refinement variant on one shared split, and the run's summary record."""
     audit = audit_jobs.Audit(spark, data_dir)
     watched = watched_features(spark, data_dir)
     rolled = rolling_columns(watched)
@@ -120,13 +141,22 @@ def refinement_ablation(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     with ThreadPoolExecutor(study.PARALLEL_FITS) as pool:
         parts = list(pool.map(
             lambda v: write_parquet(run_variant(v, table, watched, rolled, run), f"{run}/metrics/{v['variant']}"), variants))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    gaps = variant_gaps(out)
+    out = reduce(DataFrame.unionByName, parts, spark.createDataFrame([], VARIANT_METRICS))
+    gaps = write_parquet(variant_gaps(out), f"{run}/gaps")
     write_csv(gaps, f"{run}/test_and_train_f1")
-    write_json_record(run_summary(table, gaps), f"{run}/run_summary")
-    return out.select("variant", "split", "rows", "accuracy", "precision_macro", "recall_macro", "f1_macro")
+    summary = write_parquet(run_summary(table, gaps, rolled), f"{run}/summary")
+    write_json_record(summary, f"{run}/run_summary")
+    return out, summary
+
+
+def refinement_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout macro metrics of every refinement variant on one shared split."""
+    return ablation_run(spark, data_dir)[0]
+
+
+def refinement_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record that a run of the ablation writes beside its metrics."""
+    return ablation_run(spark, data_dir)[1]
 
 
 def holdout_with_features(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

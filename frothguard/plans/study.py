@@ -62,6 +62,15 @@ def _sql_stage(exprs: list[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
+def in_few_partitions(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` in partitions of a good size, as boosting runs thousands of short jobs over them.
+
+    They are dealt out and ordered by ``order``, so a fit depends on its rows alone.
+    """
+    parts = -(-max(rows.count(), 1) // ROWS_PER_PARTITION)
+    return rows.repartition(parts, *order).sortWithinPartitions(*order)
+
+
 class TrainingFacts:
     """What settings need to know about one set of training rows; each fact is computed once for all of them."""
 
@@ -159,9 +168,7 @@ def fit_setting(
     if setting.model_family == "logistic":
         total = float(fit_rows.agg(F.sum("weight")).first()[0]) if weighted else float(sum(counts.values()))
         estimator = estimator.setRegParam(1.0 / total)
-    # boosting runs thousands of short jobs, so small sets stay in few partitions
-    parts = -(-max(sum(counts.values()), 1) // ROWS_PER_PARTITION)
-    model = Pipeline(stages=stages + [estimator]).fit(fit_rows.repartition(parts))
+    model = Pipeline(stages=stages + [estimator]).fit(in_few_partitions(fit_rows, features))
     return model, None
 
 
