@@ -13,7 +13,9 @@ from frothguard.session import fresh_dir
 class Scratch:
     """Writes a run's intermediate tables below one new folder and reads them back.
 
-    A written table cuts the lineage, so lost executors cost only the tasks they ran.
+    A written table cuts the lineage, so lost executors cost only the tasks they ran. Spark deletes the
+    shuffle files behind it once the driver has collected their plan, which is asked for at once: over a
+    run of many steps they would fill the disks.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
@@ -25,6 +27,7 @@ class Scratch:
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
         table.write.parquet(path)
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(table.schema).parquet(path)
 
 
