@@ -85,6 +85,29 @@ def parity(shingles: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
+def wide_parity(shingles: np.ndarray) -> bytes:
+    """A parity sketch with about as many bits as the set has shingles, so that it tells long texts apart too."""
+    bits = 1 << max(10, len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles >> np.uint64(17)).astype(np.int64) % bits, minlength=bits) & 1).tobytes()
+
+
+def possible_pairs(percent: int) -> Callable:
+    """A task that leaves out pairs whose sketches prove that too many shingles differ."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch.column("left_size").to_numpy() + batch.column("right_size").to_numpy()
+            apart = np.zeros(len(both), dtype=np.int64)
+            for k, pair in enumerate(zip(batch.column("left_wide"), batch.column("right_wide"), strict=True)):
+                x, y = sorted((np.frombuffer(s.as_buffer(), dtype=np.uint8) for s in pair), key=len)
+                while len(y) > len(x):  # the halves of a sketch add up to the sketch of half as many bits
+                    y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+                apart[k] = np.bitwise_count(x ^ y).sum(dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(100 * (both - apart) >= percent * (both + apart)))
+
+    return run
+
+
 def list_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Whole groups of rows sorted by (key, left, right), across batch borders."""
     rest = None
@@ -190,14 +213,19 @@ def whole_sets(text: str, wanted: np.ndarray) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, text):
-            ids, sets = [], []
+            ids, sets, sizes, wide = [], [], [], []
             for r in shingle_rows(batch.column(text)):
                 if len(r):
                     set_id = mix(mix(r ^ PLACES[4]).sum(keepdims=True)).view(np.int64)[0]
                     if wanted[(set_id >> 6) % len(wanted)] >> np.uint64(set_id & 63) & np.uint64(1):
                         ids.append(set_id)
                         sets.append(r.tobytes())
-            yield pa.RecordBatch.from_pydict({"set_id": pa.array(ids, pa.int64()), "shingles": pa.array(sets, pa.binary())})
+                        sizes.append(len(r))
+                        wide.append(wide_parity(r))
+            yield pa.RecordBatch.from_pydict({
+                "set_id": pa.array(ids, pa.int64()), "shingles": pa.array(sets, pa.binary()),
+                "size": pa.array(sizes, pa.int64()), "wide": pa.array(wide, pa.binary()),
+            })
 
     return run
 
@@ -293,6 +321,11 @@ def similar_text_components(
         return found.distinct() if every else nearest_partners(found)
 
     def verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+        # whole sets are moved only for pairs that their much smaller sketches can't rule out
+        left = shingles.select(F.col("set_id").alias("a"), F.col("size").alias("left_size"), F.col("wide").alias("left_wide"))
+        right = shingles.select(F.col("set_id").alias("b"), F.col("size").alias("right_size"), F.col("wide").alias("right_wide"))
+        sketched = pairs.join(left, "a").join(right, "b").select("a", "b", "left_size", "right_size", "left_wide", "right_wide")
+        pairs = scratch.keep(sketched.mapInArrow(possible_pairs(percent), "a long, b long"))
         left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("left_set"))
         right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("right_set"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(
@@ -302,8 +335,8 @@ def similar_text_components(
     likely = scratch.keep(scan(sets.withColumn("root", F.col("set_id")), False))
     ends = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     # every set that has a possible partner at all is an end of one of these pairs
-    found = rows.select(text).mapInArrow(whole_sets(text, wanted_bits(ends)), "set_id long, shingles binary")
-    shingles = scratch.keep(found.groupBy("set_id").agg(F.first("shingles").alias("shingles")))
+    found = rows.select(text).mapInArrow(whole_sets(text, wanted_bits(ends)), "set_id long, shingles binary, size long, wide binary")
+    shingles = scratch.keep(found.groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("shingles", "size", "wide")]))
     links = scratch.keep(verified(likely, shingles))
     roots = connected_components(spark, links, scratch).withColumnRenamed("node", "set_id")
 
