@@ -12,6 +12,10 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Marks the end of a text; wherever it stands it is one token, numbered after the ranked ones.
+END_OF_TEXT = "<|endoftext|>"
+
+
 class JoinedSpaces(Exception):
     """More white space follows a space, so the text can't be cut there."""
 
@@ -35,13 +39,14 @@ class WordIds(dict):
 
 
 class ByteTokenizer:
-    """Encodes with a vocabulary file of base64 tokens and ranks; no string is special."""
+    """Encodes with a vocabulary file of base64 tokens and ranks; only the end-of-text mark is special."""
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.words = WordIds(self.encoding)
+        self.end = array("I", [max(ranks.values()) + 1]).tobytes()
 
     @staticmethod
     @lru_cache(maxsize=2)
@@ -50,7 +55,11 @@ class ByteTokenizer:
         return ByteTokenizer(path)
 
     def encode(self, text: str) -> bytes:
-        """The ids as 32-bit numbers in the machine's (little-endian) order.
+        """The ids as 32-bit numbers in the machine's (little-endian) order."""
+        return self.end.join(map(self.encode_plain, text.split(END_OF_TEXT)))
+
+    def encode_plain(self, text: str) -> bytes:
+        """The ids of a text without marks.
 
         The pattern never joins a word to the single space after it, so words can be encoded one by
         one. Runs of white space can span such a cut, so texts with any are encoded whole.

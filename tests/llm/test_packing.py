@@ -11,13 +11,11 @@ from tokenizers import Tokenizer
 from frothguard.llm.packing import Limits, Packer, default_vocabulary, pack_documents
 from frothguard.llm.tokens import ByteTokenizer
 
-ODD = [None, "", " ", "a", "it's  two\n\n lines \t of  text ", "no break   wide", "x" * 3000, "é ü\n", "end ", " <|endoftext|> ok"]
+ODD = [None, "", " ", "a", "it's  two\n\n lines \t of  text ", "no break   wide", "x" * 3000, "é ü\n", "end ", " <|endoftext|> ok", "a  <|endoftext|><|endoftext|>  b"]
 
 
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_the_vocabulary_owner():
