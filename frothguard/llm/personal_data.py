@@ -224,8 +224,9 @@ def find_personal_data(spark: SparkSession, documents: DataFrame, text: str = "t
     found = Scratch(spark, "personal-data").keep(find_candidates(documents, text).select(*kept, "proven", "loose"))
     selected = learn_selector(found)
     more = F.filter("loose", lambda s: ~overlaps(s, F.col("proven")) & selected(s))
-    plain = F.transform(F.concat("proven", more), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), s.value.alias("value")))
-    return found.select(*kept, plain.alias("spans"))
+    plain = lambda spans: F.transform(spans, lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), s.value.alias("value")))
+    # all added spans are of one kind, so this orders numbers and addresses by start
+    return found.select(*kept, F.concat(plain(F.col("proven")), F.array_sort(plain(more))).alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ def test_loosely_written_spans_are_reported(spark):
     asked = {
         "you can reach them at (509) 555-1234 all day": ["(509) 555-1234"],
         "or write to jane (at) example (dot) org today": ["jane (at) example (dot) org"],
+        "write to jane (at) example (dot) org or call us at (509) 555-1234 today": ["jane (at) example (dot) org", "(509) 555-1234"],
         "it came with order 5095551234 by post": [],
         "on 2024-05-12 there were 12345678 of them": [],
         "we had lunch @ noon. then we left": [],
