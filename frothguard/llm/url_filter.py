@@ -20,6 +20,11 @@ CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
+# Character references that addresses in attributes use, "&amp;" last so that nothing is decoded twice.
+REFERENCES = ((r"&#0*47;|&#[xX]0*2[fF];|&sol;", "/"), (r"&#0*61;|&#[xX]0*3[dD];|&equals;", "="), (r"&#0*38;|&#[xX]0*26;|&amp;", "&"))
+
+
 @dataclass(frozen=True)
 class Rule:
     """Fits ``host`` and its subdomains where the path starts with ``path``."""
@@ -64,20 +69,42 @@ def address_id(url: Column) -> Column:
     return F.when(host_of(url) != "", F.xxhash64(host_of(url), F.regexp_replace(rest, r"/$", "")))
 
 
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    last = F.element_at(steps, -1)
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    taken = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    return F.when(path.rlike(r"(?:^|/)\.\.?(?:/|$)"), F.concat(F.array_join(taken, "/"), F.when(last.isin(".", ".."), "/").otherwise(""))).otherwise(path)
+
+
 def resolved(link: Column, base: Column) -> Column:
-    """A link's full address as seen from the page ``base``."""
+    """A link's full address as seen from the page ``base``; null for an empty link and one that leads to no host."""
     site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    own, rest = F.regexp_extract(link, r"(?s)^([^?#]*)", 1), F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_replace(F.regexp_replace(path_of(base), r"[^/]*$", ""), "^/", ""))
     return (
-        F.when(link.contains("://"), link)
+        F.when(link.rlike(SCHEME + "//"), link)
+        .when((link == "") | link.rlike(SCHEME), F.lit(None))
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(site, link))
-        .when(link != "", F.concat(site, F.regexp_replace(path_of(base), r"[^/]*$", ""), link))
+        .when(own == "", F.concat(site, path_of(base), rest))
+        .when(link.startswith("/"), F.concat(site, without_dots(own), rest))
+        .otherwise(F.concat(site, without_dots(F.concat(folder, own)), rest))
     )
 
 
+def decoded(link: Column) -> Column:
+    for pattern, sign in REFERENCES:
+        link = F.regexp_replace(link, pattern, sign)
+    return link
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(source, target): the canonical link and the refresh redirect that pages declare."""
-    found = F.array(*[resolved(F.regexp_extract(html, p, 1), F.col(url)) for p in (CANONICAL, REFRESH)])
+    found = F.array(*[resolved(decoded(F.regexp_extract(html, p, 1)), F.col(url)) for p in (CANONICAL, REFRESH)])
     return pages.select(F.col(url).alias("source"), F.explode(found).alias("target")).where("target IS NOT NULL")
 
 
@@ -102,14 +129,16 @@ def judge_urls(spark: SparkSession, pages: DataFrame, links: DataFrame, rules: t
     known = ends.select("a", "verdict_a").unionAll(ends.select("b", "verdict_b")).toDF("node", "own").where("own IS NOT NULL").distinct()
     # addresses that only pages mention carry no links, so they can't pass a decision on
     decided = known.join(roots, "node").groupBy("root").agg(F.bool_or(F.col("own") == "allow").alias("allowed"))
-    blocked = roots.join(decided.where("NOT allowed"), "root").select(F.col("node").alias("_node"), F.lit("block").alias("_passed"))
+    blocked = roots.join(decided.where("NOT allowed"), "root").select("node", F.lit("block").alias("passed"))
 
     made = ("host", "path", "rule", "verdict")
     kept = [c for c in pages.columns if c not in made]
-    rows = pages.select(*kept, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), address_id(F.col(url)).alias("_address"))
-    rows = rows.withColumn("_fit", fitting_rule(F.col("host"), F.col("path"), rules)).join(blocked, F.col("_address") == F.col("_node"), "left")
+    # the caller's columns travel as one, so none of their names can clash
+    rows = pages.select(F.struct(*kept).alias("row"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), address_id(F.col(url)).alias("node"))
+    rows = rows.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).join(blocked, "node", "left")
     return rows.select(
-        *kept, "host", "path", F.col("_fit.rule").alias("rule"), F.coalesce("_fit.verdict", "_passed", F.lit("allow")).alias("verdict")
+        *[F.col("row").getField(c).alias(c) for c in kept], "host", "path", F.col("fit.rule").alias("rule"),
+        F.coalesce("fit.verdict", "passed", F.lit("allow")).alias("verdict"),
     )
 
 
