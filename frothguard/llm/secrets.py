@@ -2,7 +2,7 @@
 
 The cost of a value is the least number of guesses over all ways to cut it into words, dates,
 repeats, keyboard walks and runs that only brute force finds. Words are ranked by how often the documents
-use them. So ordinary words and placeholders beside a credential word are cheap and stay; random values
+use them, however rare they are. So ordinary words and placeholders beside a credential word are cheap and stay; random values
 are not.
 """
 
@@ -19,21 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from frothguard.llm.storage import sliced
+from frothguard.llm.storage import Scratch, sliced, unused
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Further credential words, up to the value that follows them on the line.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|credentials?|bearer|private[ _-]key)\b"""
+    r"""(?<!\w)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|credentials?|bearer|private[ _-]key)(?!\w)"""
     r"""["']?(?:\x20?[:=]\x20?|\x20is\x20|\x20)["']?(?=[!-~]{8})""",
     re.ASCII | re.IGNORECASE,
 )
 VALUE = re.compile(r"[!-~]+")
+AFTER_VALUE = "\"'.,;:)"
 KINDS = ("assign", "access", "hex", "guess")
 LEAST_GUESSES = 10.0  # as a power of ten
-MOST_WORDS = 100_000  # of the documents' words, the most frequent are ranked; rarer ones cost brute force
+MOST_WORDS = 100_000  # so many frequent words are always at hand; rarer ones are looked up for the values that need them
+FINENESS = 16  # words whose counts differ by less than one part in about 23 share a rank
 LONGEST_WORD = 24
 LONGEST_UNIT = 8  # characters that a repeat repeats
 # Guesses for a keyboard walk (its first key and length) and for how often a unit repeats.
@@ -116,7 +118,7 @@ def secrets_in(text: str, ranks: dict[str, int] = RANKS) -> list[tuple[str, int,
             if m.end() < judged:
                 continue
             run = VALUE.match(text, m.end())
-            judged, value = run.end(), run[0].rstrip("\"'.,;:)")
+            judged, value = run.end(), run[0].rstrip(AFTER_VALUE)
             start, end = m.end(), m.end() + len(value)
             if (cost := guess_cost(value, ranks)) >= LEAST_GUESSES and not any(a < end and start < b for a, b in base):
                 found.append(("guess", start, end, cost))
@@ -128,27 +130,60 @@ SPANS = T.ArrayType(T.StructType([
 ]))
 
 
+def rarer_words(ranks: Broadcast) -> Callable:
+    """A task that lists what may be words, beyond those ranked, in values that seem costly without them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch.column("value").to_pylist():
+                value = value.rstrip(AFTER_VALUE)
+                if guess_cost(value, ranks.value) < LEAST_GUESSES:
+                    continue
+                low = value.lower()
+                for letters in {m[0] for form in (low, low.translate(LOOKALIKES)) for m in re.finditer("[a-z]{3,}", form)}:
+                    for at in range(0, len(letters), 4096):
+                        starts = range(at, min(at + 4096, len(letters)))
+                        found = {letters[i:j] for i in starts for j in range(i + 3, min(len(letters), i + LONGEST_WORD) + 1)}
+                        yield pa.RecordBatch.from_pydict({"word": pa.array(found - ranks.value.keys(), pa.string())})
+
+    return run
+
+
 def word_ranks(documents: DataFrame, text: str) -> dict[str, int]:
-    """Ranks of the common words and, after them, of the words that the documents use most.
+    """Ranks of the common words and, after them, of the documents' words by how often they are used.
 
     Values beside credential words aren't counted, so a secret that is often copied stays costly.
-    Words are runs of plain letters, as values end at other letters too.
+    Words are runs of plain letters, as values end at other letters too. A word's rank is the last among
+    the words used about as often. The driver gets the frequent words, and of all others only those that
+    occur in values which would be secrets without them.
     """
+    spark = documents.sparkSession
     prose = F.regexp_replace(text, f"(?i)(?:{CONTEXT.pattern})+[!-~]+", " ")
     words = documents.select(F.explode(F.regexp_extract_all(F.lower(prose), F.lit("[a-z]{3,}+"), F.lit(0))).alias("word"))
-    often = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count().orderBy(F.desc("count"), "word").limit(MOST_WORDS)
-    return {row.word: rank for rank, row in enumerate(often.collect(), len(RANKS) + 1)} | RANKS
-
-
-def scan(kept: list[str], redact: str | None, ranks: Broadcast) -> Callable:
+    counts = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
+    counts = Scratch(spark, "word-counts").keep(counts.select("word", F.floor(F.log2("count") * FINENESS).cast("int").alias("often")))
+    last, ranked = {}, len(RANKS)
+    for row in counts.groupBy("often").agg(F.count("*").alias("words")).orderBy(F.desc("often")).collect():
+        ranked += row.words
+        last[row.often] = ranked
+    least = min((often for often, rank in last.items() if rank <= MOST_WORDS), default=math.inf)
+    frequent = {row.word: last[row.often] for row in counts.where(F.col("often") >= least).collect()} | RANKS
+
+    values = F.regexp_extract_all(text, F.lit(f"(?i){CONTEXT.pattern}(?=([!-~]+))"), F.lit(1))
+    doubtful = documents.select(F.explode(values).alias("value")).distinct()
+    asked = doubtful.mapInArrow(rarer_words(spark.sparkContext.broadcast(frequent)), "word string").distinct()
+    return {row.word: last[row.often] for row in counts.where(F.col("often") < least).join(asked, "word").collect()} | frequent
+
+
+def scan(kept: list[str], source: str, redact: str | None, ranks: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("kind", "start", "end", "cost")
-        for batch in sliced(batches, "_text"):
-            texts = batch.column("_text").to_pylist()
+        for batch in sliced(batches, source):
+            texts = batch.column(source).to_pylist()
             found = [secrets_in(t, ranks.value) if t else [] for t in texts]
             columns = {c: batch.column(c) for c in kept}
             if redact is not None:
-                columns["_text"] = pa.array([without(t, s, redact) for t, s in zip(texts, found, strict=True)], pa.string())
+                columns[source] = pa.array([without(t, s, redact) for t, s in zip(texts, found, strict=True)], pa.string())
             columns["secrets"] = pa.array([[dict(zip(names, s, strict=True)) for s in row] for row in found], to_arrow_type(SPANS))
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -174,11 +209,12 @@ def find_secrets(documents: DataFrame, text: str = "text", redact: str | None =
     Repeated rows are scanned alike; a column already named ``secrets`` is replaced.
     """
     kept = [c for c in documents.columns if c not in ("secrets", text if redact is not None else None)]
-    rows = documents.select(*kept, F.col(text).alias("_text"))
-    fields = [f for f in rows.schema.fields if f.name != "_text" or redact is not None]
+    source = unused("_text", documents.columns)
+    rows = documents.select(*kept, F.col(text).alias(source))
+    fields = [f for f in rows.schema.fields if f.name != source or redact is not None]
     ranks = documents.sparkSession.sparkContext.broadcast(word_ranks(documents, text))
-    found = rows.mapInArrow(scan(kept, redact, ranks), T.StructType([*fields, T.StructField("secrets", SPANS)]))
-    return found.withColumnRenamed("_text", text) if redact is not None else found
+    found = rows.mapInArrow(scan(kept, source, redact, ranks), T.StructType([*fields, T.StructField("secrets", SPANS)]))
+    return found.withColumnRenamed(source, text) if redact is not None else found
 
 
 def span_text(spans: Column) -> Column:

@@ -37,3 +37,11 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 19)
         step = max(1, int(batch.num_rows * most / max(1, batch.column(column).nbytes)))
         for at in range(0, batch.num_rows, step):
             yield batch.slice(at, step)
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, lengthened until none of the columns has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
