@@ -1,6 +1,6 @@
 """Main text of made-up pages with and without declared parts."""
 
-from frothguard.llm.page_text import Page, extract_text, main_blocks
+from frothguard.llm.page_text import Page, branches, extract_text, main_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href=/x>Menu</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -33,6 +33,14 @@ def test_names_on_the_layout_around_an_article():
         assert main_text(page) == "Story", page
 
 
+def test_deeply_nested_pages_stay_small():
+    # made-up pages of elements that are never closed
+    for tag in ("<div class=menu>", "<x>", "<div>"):
+        page = Page(f"{tag}a" * 20000)
+        assert len(page.blocks) == 20000 and max(len(chain) for (chain, *_), _ in page.blocks) == 100
+        assert len(branches(page)) <= 101
+
+
 def test_furniture_is_learned_from_the_site(spark):
     plain = "<body><div class=top>Our shop since 1999</div><div class=txt><p>Story {0}</p><p>More of {0}</p></div></body>"
     same = "<body><div class=txt><p>Always the same</p></div></body>"
@@ -52,6 +60,7 @@ def test_furniture_is_learned_from_the_site(spark):
 def test_copies_and_common_headings_stay_in_declared_articles(spark):
     page = "<nav>Menu {0}</nav><article><h2>Ingredients</h2><p>{1}</p></article><div class=ad>Buy {0}</div>"
     stories = ["Copied"] * 90 + [f"Story {i}" for i in range(10)]
-    rows = [(i, f"http://a.com/{i}", page.format(i, story)) for i, story in enumerate(stories)]
-    got = {r.page_id: r.text for r in extract_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    rows = [(i, f"http://a.com/{i}", page.format(i, story), i) for i, story in enumerate(stories)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, _host int")
+    got = {r.page_id: r.text for r in extract_text(spark, pages).where("_host = page_id").collect()}
     assert got == {i: f"Ingredients\n{story}" for i, story in enumerate(stories)}
