@@ -170,7 +170,9 @@ def word_ranks(documents: DataFrame, text: str) -> dict[str, int]:
     frequent = {row.word: last[row.often] for row in counts.where(F.col("often") >= least).collect()} | RANKS
 
     values = F.regexp_extract_all(text, F.lit(f"(?i){CONTEXT.pattern}(?=([!-~]+))"), F.lit(1))
-    doubtful = documents.select(F.explode(values).alias("value")).distinct()
+    # few bytes but much work, so the values are dealt to all tasks
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    doubtful = documents.select(F.explode(values).alias("value")).distinct().repartition(tasks, "value")
     asked = doubtful.mapInArrow(rarer_words(spark.sparkContext.broadcast(frequent)), "word string").distinct()
     return {row.word: last[row.often] for row in counts.where(F.col("often") < least).join(asked, "word").collect()} | frequent
 
