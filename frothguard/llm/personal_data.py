@@ -118,9 +118,8 @@ def find_candidates(documents: DataFrame, text: str = "text") -> DataFrame:
         when(body.contains("@"), EMAIL, "email"), when(numeric, IP, "ip"), when(body.rlike("[0-9]"), CARD, "card"), when(body.contains("+"), PHONE, "phone")
     )
     loose = F.concat(when(numeric, LOOSE_NUMBER, "other"), when(body.rlike(r"(?i)@|[(\[]at[)\]]"), LOOSE_EMAIL, "other"))
-    found = documents.withColumns({"_base": base, "_loose": loose})
     kept = [c for c in documents.columns if c not in ("proven", "loose")]
-    return found.select(*kept, F.filter("_base", proven).alias("proven"), F.col("_loose").alias("loose"))
+    return documents.select(*kept, F.filter(base, proven).alias("proven"), loose.alias("loose"))
 
 
 def overlaps(span: Column, others: Column) -> Column:
@@ -221,12 +220,15 @@ def find_personal_data(spark: SparkSession, documents: DataFrame, text: str = "t
     have no spans, and repeated rows stay. A column already named ``spans`` is replaced.
     """
     kept = [c for c in documents.columns if c not in (text, "spans")]
-    found = Scratch(spark, "personal-data").keep(find_candidates(documents, text).select(*kept, "proven", "loose"))
+    # numbered, so that none of the caller's names can clash
+    numbered = documents.select(F.col(text).alias("text"), *[F.col(c).alias(f"kept_{i}") for i, c in enumerate(kept)])
+    found = Scratch(spark, "personal-data").keep(find_candidates(numbered).drop("text"))
     selected = learn_selector(found)
     more = F.filter("loose", lambda s: ~overlaps(s, F.col("proven")) & selected(s))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), s.value.alias("value")))
     # all added spans are of one kind, so this orders numbers and addresses by start
-    return found.select(*kept, F.concat(plain(F.col("proven")), F.array_sort(plain(more))).alias("spans"))
+    spans = found.withColumn("spans", F.concat(plain(F.col("proven")), F.array_sort(plain(more))))
+    return spans.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(kept)], "spans")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

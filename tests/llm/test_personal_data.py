@@ -34,8 +34,10 @@ def test_proven_spans_equal_a_plain_search(spark):
              "+1 (743) 555-3824", "+49", "é😀", "12", " ", " ", "word", "-", ".", "000.1.02.3", "\n"]
     texts = [None, "", "0" * 20000, "a" * 30000 + "@b.c", "1 " * 5000, "a@b.cc " * 700]
     texts += ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 40))) for _ in range(300)]
-    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "a@b.cc", None)], "doc_id long, text string, spans string")
-    got = {r.doc_id: r.spans for r in find_personal_data(spark, table).collect()}
+    table = spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(texts)] + [(None, "a@b.cc", None, None)], "doc_id long, text string, spans string, proven int")
+    rows = find_personal_data(spark, table).collect()
+    assert all(r.proven == r.doc_id for r in rows)
+    got = {r.doc_id: r.spans for r in rows}
     assert len(got) == len(texts) + 1
     for i, text in enumerate(texts):
         base = [(s.kind, s.start, s.end) for s in got[i] if s.kind != "other"]
