@@ -36,10 +36,23 @@ FALSE_REJECTIONS = 0.06
 ERROR_LEVEL = 0.05
 
 
+def numbered(rows: DataFrame) -> list[Column]:
+    """The columns of ``rows`` under their numbers, so that none of the caller's names can clash with a step's."""
+    return [F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(rows.columns)]
+
+
+def named_again(rows: DataFrame, *replaced: str) -> list[Column]:
+    """The numbered columns under the names that they have in ``rows``, without those that are ``replaced``."""
+    return [F.col(f"`{i}`").alias(c) for i, c in enumerate(rows.columns) if c not in replaced]
+
+
 def with_text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` with a struct column ``measures`` of counts and rule values of each whole text."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    step = documents.withColumn("_words", F.filter(F.split(body, GAPS), lambda w: w != ""))
+    """``documents`` with a struct column ``measures`` of counts and rule values of each whole text.
+
+    A column already named ``measures`` is replaced.
+    """
+    body = F.coalesce(F.col(f"`{documents.columns.index(text)}`"), F.lit(""))
+    step = documents.select(numbered(documents)).withColumn("_words", F.filter(F.split(body, GAPS), lambda w: w != ""))
     step = step.withColumn("_ids", F.transform("_words", lambda w: F.xxhash64(w)))
     step = step.withColumn(
         "_windows",
@@ -85,7 +98,7 @@ def with_text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
             F.greatest(F.lit(0.0), 1 - F.try_divide((F.col("_counts.n_words") - F.col("_counts.n_same_words")), F.sqrt("_counts.n_words"))), F.lit(0.0)
         ).alias("same_word_share"),
     )
-    return step.select(*[c for c in documents.columns if c != "measures"], measures.alias("measures"))
+    return step.select(*named_again(documents, "measures"), measures.alias("measures"))
 
 
 def log_gamma(x: Column) -> Column:
@@ -160,9 +173,11 @@ def judge_quality(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang"
     are judged alike and all of them stay.
     """
     table = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
-    rows = measured.withColumn("_own", stratum_of(stratum)).join(table, F.col("_own") == F.col("_stratum"), "left")
+    own = measured.select(*numbered(measured), "measures", stratum_of(stratum).alias("_own"))
+    rows = own.join(table, F.col("_own") == F.col("_stratum"), "left")
     exceeded = reduce(or_, [F.coalesce(F.col(f"measures.{r}") > F.col(f"_cutoffs.{r}"), F.lit(False)) for r in RULES])
-    return rows.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~exceeded}).drop("_own", "_stratum", "_cutoffs")
+    return rows.select(
+        *named_again(measured, "base_failed", "kept"), base_failed().alias("base_failed"), (~base_failed() & ~exceeded).alias("kept"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -67,3 +67,14 @@ def test_small_strata_have_cutoffs(spark):
     labels = spark.createDataFrame([(i, int(i < 1000)) for i, *_ in rows], "doc_id long, quality int")
     got = {r.doc_id: r.kept for r in judge_quality(measured, learn_cutoffs(measured, labels)).collect()}
     assert got == {i: i < 1000 for i, *_ in rows}
+
+
+def test_clashing_names_keep_their_values(spark):
+    names = ["_words", "_ids", "_lines", "_counts", "_own", "_stratum", "_cutoffs", "a.b"]
+    rows = spark.createDataFrame([(1, "one two", "aa", *names)], ["doc_id", "text", "lang", *names])
+    measured = with_text_measures(rows)
+    cutoffs = learn_cutoffs(measured, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+    got = judge_quality(measured, cutoffs)
+    assert got.columns == [*rows.columns, "measures", "base_failed", "kept"]
+    row = got.first()
+    assert [row[n] for n in names] == names and row.measures.n_words == 2 and row.base_failed and not row.kept
