@@ -60,6 +60,20 @@ def test_exact_knn_equals_brute_force(spark):
             assert got[(d, rank)] == e
 
 
+def clustered_points(spark, n):
+    return spark.range(0, n, 1, 4).select(
+        F.concat(F.lit("c"), F.col("id") % 3).alias("circuit_id"), F.timestamp_seconds(F.col("id") * 3600).alias("date"),
+        *[(F.randn(i) + 5 * (F.col("id") % 20) * (i % 3)).alias(f"f{i}") for i in range(12)]).persist()
+
+
+def test_knn_over_several_blocks_equals_one_block(spark):
+    df = clustered_points(spark, 3000)
+    df = df.unionByName(df.limit(200).withColumn("circuit_id", F.lit("copy")))
+    features = [f"f{i}" for i in range(12)]
+    found = [sorted(exact_knn(df, features, 5, block_rows=rows).collect()) for rows in (10_000, 700)]
+    assert len(found[0]) == 5 * 3200 and found[0] == found[1]
+
+
 def test_smote_rows_lie_on_segments(spark):
     folder = data_dir("sf0.01")
     out = preparation.smote(spark, folder).toPandas()
