@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from frothguard.columns import FEATURES, LABEL
 from frothguard.operators import sampling as sp
-from frothguard.operators.neighbours import exact_knn
+from frothguard.operators.neighbours import approx_knn, exact_knn
 from frothguard.operators.quantiles import bin_of
 from frothguard.plans import preparation
 from tests.conftest import data_dir
@@ -74,6 +74,21 @@ def test_knn_over_several_blocks_equals_one_block(spark):
     assert len(found[0]) == 5 * 3200 and found[0] == found[1]
 
 
+def test_approximate_neighbours_are_mostly_the_nearest(spark):
+    df = clustered_points(spark, 6000)
+    features = [f"f{i}" for i in range(12)]
+    near = {tuple(r)[:4] for r in exact_knn(df, features, 5).collect()}
+    found = [tuple(r)[:4] for r in approx_knn(df, features, 5, cell_rows=800).collect()]
+    assert len(found) == len(set(found)) == len(near)
+    assert len(near & set(found)) >= 0.9 * len(near)
+
+
+def test_approximate_search_deals_out_equal_points(spark):
+    df = spark.range(0, 4000).select(F.lit("c").alias("circuit_id"), F.timestamp_seconds("id").alias("date"), F.lit(1.0).alias("a"))
+    found = approx_knn(df, ["a"], 5, cell_rows=100)
+    assert found.where("dist = 0").count() == 5 * 4000
+
+
 def test_smote_rows_lie_on_segments(spark):
     folder = data_dir("sf0.01")
     out = preparation.smote(spark, folder).toPandas()
