@@ -208,24 +208,22 @@ def verify_pairs(percent: int) -> Callable:
     return run
 
 
-def whole_sets(text: str, wanted: np.ndarray) -> Callable:
-    """A task that returns the shingles of texts whose set id falls on a set bit of ``wanted``."""
+def set_forms(text: str, wanted: np.ndarray, form: Callable[[np.ndarray], bytes]) -> Callable:
+    """A task that returns ``form`` of the shingles of texts whose set id falls on a set bit of ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, text):
-            ids, sets, sizes, wide = [], [], [], []
+            ids, sizes, forms = [], [], []
             for r in shingle_rows(batch.column(text)):
                 if len(r):
                     set_id = mix(mix(r ^ PLACES[4]).sum(keepdims=True)).view(np.int64)[0]
                     if wanted[(set_id >> 6) % len(wanted)] >> np.uint64(set_id & 63) & np.uint64(1):
                         ids.append(set_id)
-                        sets.append(r.tobytes())
                         sizes.append(len(r))
-                        wide.append(wide_parity(r))
-            yield pa.RecordBatch.from_pydict({
-                "set_id": pa.array(ids, pa.int64()), "shingles": pa.array(sets, pa.binary()),
-                "size": pa.array(sizes, pa.int64()), "wide": pa.array(wide, pa.binary()),
-            })
+                        forms.append(form(r))
+            yield pa.RecordBatch.from_pydict(
+                {"set_id": pa.array(ids, pa.int64()), "size": pa.array(sizes, pa.int64()), "form": pa.array(forms, pa.binary())}
+            )
 
     return run
 
@@ -320,24 +318,28 @@ def similar_text_components(
         found = parts.mapInArrow(scan_lists(percent, every), "a long, b long" + ("" if every else ", far double"))
         return found.distinct() if every else nearest_partners(found)
 
-    def verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-        # whole sets are moved only for pairs that their much smaller sketches can't rule out
-        left = shingles.select(F.col("set_id").alias("a"), F.col("size").alias("left_size"), F.col("wide").alias("left_wide"))
-        right = shingles.select(F.col("set_id").alias("b"), F.col("size").alias("right_size"), F.col("wide").alias("right_wide"))
+    def forms_of(pairs: DataFrame, form: Callable[[np.ndarray], bytes]) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        found = rows.select(text).mapInArrow(set_forms(text, wanted_bits(ends), form), "set_id long, size long, form binary")
+        return scratch.keep(found.groupBy("set_id").agg(F.first("size").alias("size"), F.first("form").alias("form")))
+
+    def verified(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+        # most pairs are ruled out by their sketches; whole sets are many times larger and read only for the rest
+        left = wide.select(F.col("set_id").alias("a"), F.col("size").alias("left_size"), F.col("form").alias("left_wide"))
+        right = wide.select(F.col("set_id").alias("b"), F.col("size").alias("right_size"), F.col("form").alias("right_wide"))
         sketched = pairs.join(left, "a").join(right, "b").select("a", "b", "left_size", "right_size", "left_wide", "right_wide")
         pairs = scratch.keep(sketched.mapInArrow(possible_pairs(percent), "a long, b long"))
-        left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("left_set"))
-        right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("right_set"))
+        shingles = forms_of(pairs, np.ndarray.tobytes)
+        left = shingles.select(F.col("set_id").alias("a"), F.col("form").alias("left_set"))
+        right = shingles.select(F.col("set_id").alias("b"), F.col("form").alias("right_set"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(
             verify_pairs(percent), "a long, b long"
         )
 
     likely = scratch.keep(scan(sets.withColumn("root", F.col("set_id")), False))
-    ends = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     # every set that has a possible partner at all is an end of one of these pairs
-    found = rows.select(text).mapInArrow(whole_sets(text, wanted_bits(ends)), "set_id long, shingles binary, size long, wide binary")
-    shingles = scratch.keep(found.groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("shingles", "size", "wide")]))
-    links = scratch.keep(verified(likely, shingles))
+    wide = forms_of(likely, wide_parity)
+    links = scratch.keep(verified(likely, wide))
     roots = connected_components(spark, links, scratch).withColumnRenamed("node", "set_id")
 
     long_lists = lists.where(F.col("length") > LONG_LIST).groupBy("set_id").agg(F.collect_set("key").alias("long_lists"))
@@ -347,7 +349,7 @@ def similar_text_components(
         .select("set_id", "n_shingles", "sketch", F.coalesce("root", "set_id").alias("root"),
                 F.coalesce("long_lists", F.array().cast("array<long>")).alias("long_lists"))
     )
-    more = verified(scan(members, True), shingles)
+    more = verified(scan(members, True), wide)
     roots = connected_components(spark, links.unionByName(more), scratch).withColumnRenamed("node", "set_id")
 
     placed = described.select(key, "n_shingles", "set_id").join(roots, "set_id", "left")

@@ -1,6 +1,7 @@
 """The shingle join against a comparison of all pairs, and components against a plain search."""
 
 import random
+from pathlib import Path
 
 from frothguard.llm import jaccard_join
 from frothguard.llm.components import connected_components
@@ -76,3 +77,17 @@ def test_connected_components(spark):
     got = connected_components(spark, table, Scratch(spark, "test")).collect()
     assert len(got) == len(nodes)
     assert {r.node: r.root for r in got} == plain_components(links, nodes)
+
+
+def test_unlike_texts_are_not_stored_as_whole_sets(spark):
+    # made-up long texts that share one passage, and so lists, but are far from similar
+    rng = random.Random(8)
+    words = lambda count: " ".join(f"{rng.randrange(1 << 30):x}" for _ in range(count))
+    passage = words(300)
+    texts = [(i, f"{passage} {words(10_000)}") for i in range(40)]
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("similar-texts-*"))
+    got = jaccard_join.similar_text_components(spark, spark.createDataFrame(texts, "doc_id long, text string").repartition(2))
+    assert all(r.component_id == r.doc_id for r in got.collect())
+    (folder,) = set(root.glob("similar-texts-*")) - before
+    assert sum(f.stat().st_size for f in folder.rglob("*.parquet") if f.is_file()) < 40 * 10_000 * 8 / 2
