@@ -36,3 +36,11 @@ def test_tree_importance_by_impurity_and_by_splits(spark):
     for part in (forest, boosted):
         ranked = sorted(part, key=lambda r: r.importance_rank)
         assert [r.importance for r in ranked] == sorted((r.importance for r in part), reverse=True)
+
+
+def test_prior_computes_no_other_signal(spark):
+    scores = models.model_prior(spark, data_dir("sf0.001"))
+    assert "stddev" not in scores._jdf.queryExecution().executedPlan().toString()
+    m = modelling_table(read_raw_readings(spark, data_dir("sf0.001")))
+    rate = m.filter(F.col("date") < models.CUT).agg(F.avg(models.LABEL)).first()[0]
+    assert {r.score for r in scores.collect()} == {rate} and scores.count() == m.count()
