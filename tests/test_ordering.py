@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frothguard.operators.metrics import ranking_metrics
+from frothguard.operators.ordering import _attach_bucket, running_totals
 from frothguard.operators.quantiles import exact_percentiles
 
 ROWS = 200_000
@@ -39,3 +40,13 @@ def test_percentiles_do_not_depend_on_arrival_order(spark):
     got = exact_percentiles(arriving_anew(spark), ["experiment"], "score", probs).collect()
     assert len(got) == len(probs)
     assert all(abs(r.percentile - r.q) < 1e-9 for r in got)
+
+
+@pytest.mark.parametrize("buckets", [2, 15, 16, 200])
+def test_running_totals_for_any_number_of_ranges(spark, buckets):
+    values = spark.range(0, 500).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 500).alias("v"), F.lit(1).alias("n"))
+    got = running_totals(values, ["g"], "v", ["n"], buckets=buckets)
+    expected = running_totals(values, ["g"], "v", ["n"], buckets=None)
+    assert sorted(got.select(expected.columns).collect()) == sorted(expected.collect())
+    ranges = _attach_bucket(values, ["g"], "v", buckets).groupBy("g", "_bucket").count().collect()
+    assert len(ranges) > 2.5 * min(buckets, 100)
