@@ -39,6 +39,7 @@ def test_tree_importance_by_impurity_and_by_splits(spark):
 
 
 def test_prior_computes_no_other_signal(spark):
+    spark.catalog.clearCache()  # a table kept by an earlier test would stand in the plan
     scores = models.model_prior(spark, data_dir("sf0.001"))
     assert "stddev" not in scores._jdf.queryExecution().executedPlan().toString()
     m = modelling_table(read_raw_readings(spark, data_dir("sf0.001")))
